@@ -27,13 +27,31 @@ from cadenza.sources.snapshot import load_snapshot, save_snapshot
 from cadenza.sources.tables import write_table
 
 
-def build_playlist_tracks(playlists: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Entries of each playlist's current version with six sentiment features."""
-    entries = flatten_tracks(current_playlists(playlists))
+def entries_with_sentiment(current: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Entries of already-current playlists with six sentiment features."""
+    entries = flatten_tracks(current)
     scores = score_titles(distinct_titles(entries), lexicon)
     return join_sentiment(entries, scores).select(*PLAYLIST_TRACKS_COLUMNS)
 
 
+def build_playlist_tracks(playlists: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Entries of each playlist's current version with six sentiment features."""
+    return entries_with_sentiment(current_playlists(playlists), lexicon)
+
+
+def write_playlist_tracks(spark: SparkSession, playlists: DataFrame, lexicon: DataFrame, out: "CatalogueOutput") -> DataFrame:
+    """Write the current-playlist store, then the entry table derived from it.
+
+    The store is read twice (distinct titles, and the entries the scores join
+    back to), so writing it once replaces a second shuffle of the whole dump.
+    Both tables are overwritten, so reruns are safe. Returns the entry table.
+    """
+    write_table(current_playlists(playlists), out.playlist_store)
+    store = spark.read.parquet(out.playlist_store)
+    write_table(entries_with_sentiment(store, lexicon), out.playlist_tracks)
+    return spark.read.parquet(out.playlist_tracks)
+
+
 @dataclass
 class TrackFeatures:
     """Track features with the statistics they were scaled with."""
@@ -67,6 +85,10 @@ class CatalogueOutput:
 
     root: str
 
+    @property
+    def playlist_store(self) -> str:
+        return f"{self.root}/playlist_store"
+
     @property
     def playlist_tracks(self) -> str:
         return f"{self.root}/playlist_tracks"
@@ -106,9 +128,8 @@ def rebuild_catalogue(
     so a rerun over the same input leaves the same tables. Each stage reads
     the previous stage's written table, which cuts the lineage.
     """
-    write_table(build_playlist_tracks(playlists, lexicon), out.playlist_tracks)
+    entries = write_playlist_tracks(spark, playlists, lexicon, out)
     write_table(audio_ops.reject_incomplete_audio(audio), out.audio_rejects)
-    entries = spark.read.parquet(out.playlist_tracks)
     features = build_track_features(entries, audio)
     write_table(features.table, out.track_features)
     spark.createDataFrame(features.stats_rows(), "feature string, min_value double, max_value double, "

@@ -24,7 +24,12 @@ from cadenza.operators import requests as req_ops
 from cadenza.operators import search as search_ops
 from cadenza.operators import sentiment as sent_ops
 from cadenza.operators import similarity as sim_ops
+from cadenza.operators import summary as summary_ops
+from cadenza.operators import harvest as harvest_ops
 from cadenza.plans import catalogue as cat_plan
+from cadenza.streaming import playlists as playlist_stream
+from cadenza.streaming import recommendations as rec_stream
+from cadenza.streaming import search as search_stream
 from cadenza.session import run_folder
 from cadenza.sources.snapshot import load_snapshot
 from cadenza.sources.tables import read_tables, write_table
@@ -77,9 +82,8 @@ def current_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_playlist_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries of the current playlists with sentiment, written as playlist_tracks."""
     t = _tables(spark, data_dir, "playlists", "sentiment_lexicon")
-    path = f"{run_folder(spark, 'playlist_tracks')}/playlist_tracks"
-    write_table(cat_plan.build_playlist_tracks(t["playlists"], t["sentiment_lexicon"]), path)
-    return spark.read.parquet(path)
+    out = cat_plan.CatalogueOutput(run_folder(spark, "playlist_tracks"))
+    return cat_plan.write_playlist_tracks(spark, t["playlists"], t["sentiment_lexicon"], out)
 
 
 def score_title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +111,32 @@ def validate_playlist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per track URI of the current entries, with title, artist and sentiment."""
-    t = _tables(spark, data_dir, "playlists", "sentiment_lexicon")
-    return cat_ops.dedup_tracks(cat_plan.build_playlist_tracks(t["playlists"], t["sentiment_lexicon"]))
+    return cat_ops.dedup_tracks(spark.read.parquet(catalogue_for(spark, data_dir).playlist_tracks))
+
+
+def catalogue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of the dump, the catalogue and the request log, in one row."""
+    out = catalogue_for(spark, data_dir)
+    messages = _tables(spark, data_dir, "recommend_requests")
+    return summary_ops.catalogue_summary(
+        spark.read.parquet(out.playlist_store),
+        spark.read.parquet(out.playlist_tracks),
+        spark.read.parquet(out.track_features),
+        _tables(spark, data_dir, "audio_features"),
+        req_ops.decode_requests(messages),
+        req_ops.reject_malformed_requests(messages),
+    )
+
+
+def approx_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheap estimates of the distinct tracks and artists in the dump."""
+    return summary_ops.approx_distinct_tracks(_tables(spark, data_dir, "playlists"))
+
+
+def plan_feature_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track ids in the dump still lacking audio features, packed into batches."""
+    t = _tables(spark, data_dir, "playlists", "audio_features")
+    return harvest_ops.plan_feature_fetch(t["playlists"], t["audio_features"])
 
 
 # --------------------------------------------------------------------- audio
@@ -307,3 +335,33 @@ def encode_search_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``{"list": [...]}`` reply message per search query."""
     queries = _tables(spark, data_dir, "search_requests")
     return reply_ops.encode_search_replies(search_songs(spark, data_dir), queries)
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the request log as a message stream against the pinned snapshot."""
+    run = run_folder(spark, "stream_recommendations")
+    return rec_stream.serve_stream_to_completion(
+        spark, data_dir, _vectors(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
+        file_glob="recommend_requests.parquet",
+    )
+
+
+def stream_search_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the search log as a stream of queries against one song_info snapshot."""
+    run = run_folder(spark, "stream_search_songs")
+    return search_stream.search_stream_to_completion(
+        spark, data_dir, _song_info(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
+        file_glob="search_requests.parquet",
+    )
+
+
+def ingest_playlist_dump_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the dump file by file and return the current entry table."""
+    run = run_folder(spark, "ingest_playlists")
+    lexicon = _tables(spark, data_dir, "sentiment_lexicon")
+    return playlist_stream.ingest_to_completion(
+        spark, data_dir, lexicon, f"{run}/out", f"{run}/checkpoint", file_glob="playlists.parquet"
+    )
