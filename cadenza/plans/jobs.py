@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators import ann as ann_ops
 from cadenza.operators import audio as audio_ops
 from cadenza.operators import catalogue as cat_ops
 from cadenza.operators import playlists as pl_ops
@@ -281,6 +282,27 @@ def similar_tracks_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.select(F.col("source_id").alias("id"), "rank", F.col("id").alias("similar_id"), "sim")
 
 
+def approx_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations through the inverted-list index instead of a full scan."""
+    vectors = _vectors(spark, data_dir)
+    profiles = _profiles(spark, data_dir)
+    index = ann_ops.build_ivf_index(vectors)
+    cands = ann_ops.approx_candidates(index, profiles, "request_id", pool=15)
+    return sim_ops.recommend_from_profiles(vectors, profiles, pool=15, k=10, candidates=cands)
+
+
+def approx_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten nearest tracks of every catalogue track."""
+    vectors = _vectors(spark, data_dir)
+    profiles = vectors.select(
+        F.col("id").alias("source_id"), F.col("features").alias("profile"), F.array("id").alias("seed_ids")
+    )
+    index = ann_ops.build_ivf_index(vectors)
+    cands = ann_ops.approx_candidates(index, profiles, "source_id", pool=15)
+    recs = sim_ops.recommend_from_profiles(vectors, profiles, key="source_id", pool=15, k=10, candidates=cands)
+    return recs.select(F.col("source_id").alias("id"), "rank", F.col("id").alias("similar_id"), "sim")
+
+
 # ----------------------------------------------------------------- responses
 
 
