@@ -99,3 +99,20 @@ def drop_missing_features(replies: DataFrame) -> DataFrame:
 def failed_batches(replies: DataFrame) -> DataFrame:
     """Batches whose call failed, with the error, for a later retry."""
     return replies.where(F.col("error").isNotNull()).select("shard", "batch_no", "ids", "error")
+
+
+def lookup_from_table(batches: DataFrame, records: DataFrame) -> DataFrame:
+    """Answer lookup batches from a mirrored table of feature records.
+
+    Each batch gets one entry per id in batch order: the smallest record of
+    that id (comparing all columns in table order, nulls first), or null when
+    the mirror has none. This is the table-backed counterpart of
+    :func:`fetch_audio_features`, done with a join instead of remote calls.
+    """
+    fields = AUDIO_RECORD.fieldNames()
+    best = records.groupBy("id").agg(F.min(F.struct(*fields)).alias("record"))
+    wanted = batches.select("shard", "batch_no", "ids", F.posexplode("ids").alias("pos", "id"))
+    found = wanted.join(best, "id", "left")
+    return found.groupBy("shard", "batch_no", "ids").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "record"))), lambda e: e["record"]).alias("records")
+    ).withColumn("error", F.lit(None).cast("string"))

@@ -28,6 +28,7 @@ from cadenza.operators import similarity as sim_ops
 from cadenza.operators import summary as summary_ops
 from cadenza.operators import harvest as harvest_ops
 from cadenza.plans import catalogue as cat_plan
+from cadenza.streaming import harvest as harvest_stream
 from cadenza.streaming import playlists as playlist_stream
 from cadenza.streaming import recommendations as rec_stream
 from cadenza.streaming import search as search_stream
@@ -140,6 +141,24 @@ def plan_feature_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest_ops.plan_feature_fetch(t["playlists"], t["audio_features"])
 
 
+def fetch_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up every dump id in batches of 100 against the mirrored feature
+    records; one reply row per batch, with its records or its error."""
+    t = _tables(spark, data_dir, "playlists", "audio_features")
+    batches = harvest_ops.batch_requests(harvest_ops.pack_batches(harvest_ops.dump_track_ids(t["playlists"])))
+    return harvest_ops.lookup_from_table(batches, t["audio_features"])
+
+
+def harvest_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch features for every dump id in batches and append the usable
+    records to a feature store; returns the store read back."""
+    replies_path = f"{run_folder(spark, 'harvest')}/replies"
+    write_table(fetch_audio_features(spark, data_dir), replies_path)
+    store = f"{replies_path}/../audio_features"
+    write_table(harvest_ops.drop_missing_features(spark.read.parquet(replies_path)), store, mode="append")
+    return spark.read.parquet(store)
+
+
 # --------------------------------------------------------------------- audio
 
 
@@ -387,3 +406,15 @@ def ingest_playlist_dump_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return playlist_stream.ingest_to_completion(
         spark, data_dir, lexicon, f"{run}/out", f"{run}/checkpoint", file_glob="playlists.parquet"
     )
+
+
+
+def stream_feature_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harvest features as dump files land, fetching only ids not seen before."""
+    run = run_folder(spark, "stream_harvest")
+    mirror = _tables(spark, data_dir, "audio_features")
+    known = spark.createDataFrame([], "id string")
+    return harvest_stream.harvest_to_completion(
+        spark, data_dir, known, lambda batches: harvest_ops.lookup_from_table(batches, mirror),
+        f"{run}/out", f"{run}/checkpoint", file_glob="playlists.parquet",
+    )

@@ -39,7 +39,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = N
     """Everything the micro-batches wrote under ``root``, without ``batch_id``."""
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema.add("batch_id", T.LongType()))
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
     return reader.parquet(root).drop("batch_id")
 
 
