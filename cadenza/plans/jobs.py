@@ -32,7 +32,7 @@ from cadenza.streaming import harvest as harvest_stream
 from cadenza.streaming import playlists as playlist_stream
 from cadenza.streaming import recommendations as rec_stream
 from cadenza.streaming import search as search_stream
-from cadenza.session import run_folder
+from cadenza.session import materialize, run_folder
 from cadenza.sources.snapshot import load_snapshot
 from cadenza.sources.tables import read_tables, write_table
 
@@ -249,7 +249,7 @@ def unknown_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim_ops.playlist_profiles(clean_seed_lists(spark, data_dir), _vectors(spark, data_dir))
+    return materialize(sim_ops.playlist_profiles(clean_seed_lists(spark, data_dir), _vectors(spark, data_dir)))
 
 
 def playlist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def recommend_for_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("id").isNotNull())
     )
     vectors = _vectors(spark, data_dir)
-    profiles = sim_ops.playlist_profiles(seeds, vectors, key="pid")
+    profiles = materialize(sim_ops.playlist_profiles(seeds, vectors, key="pid"))
     return sim_ops.recommend_from_profiles(vectors, profiles, key="pid", pool=15, k=10)
 
 

@@ -46,3 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job beneath the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/cadenza/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small derived tables that several branches of one plan read
+    (request profiles, for one): the checkpoint lives in the shared
+    checkpoint folder, so it survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
