@@ -9,6 +9,9 @@ every entry on the title.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +62,10 @@ def score_titles(
         ).alias("polarity"),
         F.coalesce(F.avg("subjectivity"), F.lit(0.0)).alias("subjectivity"),
     )
+    return _bucketed(scored, low, high, subjectivity_weight, polarity_weight)
+
+
+def _bucketed(scored: DataFrame, low: float, high: float, subjectivity_weight: float, polarity_weight: float) -> DataFrame:
     buckets = bucket_subjectivity("subjectivity", low, high, subjectivity_weight) + bucket_polarity(
         "polarity", polarity_weight
     )
@@ -70,6 +77,33 @@ def score_titles(
     )
 
 
+def score_titles_with(
+    titles: DataFrame,
+    scorer: Callable[[pd.Series], pd.DataFrame],
+    low: float = 1 / 3,
+    high: float = 1 / 3,
+    subjectivity_weight: float = 0.3,
+    polarity_weight: float = 0.5,
+) -> DataFrame:
+    """Score distinct titles with a caller-supplied analyser instead of the lexicon.
+
+    ``scorer`` maps a batch of titles (a pandas Series, nulls included) to a
+    DataFrame with ``polarity`` and ``subjectivity`` columns. It runs as a
+    vectorised pandas UDF on the executors, once per distinct title, and its
+    scores are bucketed like the lexicon scores.
+    """
+
+    @F.pandas_udf("struct<polarity: double, subjectivity: double>")
+    def analyse(batch: pd.Series) -> pd.DataFrame:
+        out = scorer(batch)
+        return pd.DataFrame({"polarity": out["polarity"].astype(float), "subjectivity": out["subjectivity"].astype(float)})
+
+    scored = titles.select("track_name", analyse("track_name").alias("s")).select(
+        "track_name", "s.polarity", "s.subjectivity"
+    )
+    return _bucketed(scored, low, high, subjectivity_weight, polarity_weight)
+
+
 def join_sentiment(entries: DataFrame, scores: DataFrame) -> DataFrame:
     """Attach the six sentiment features to every entry by exact title.
 

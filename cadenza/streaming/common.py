@@ -26,6 +26,23 @@ def stream_source(
     return reader.parquet(path)
 
 
+def playlist_json_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of playlist rows from multi-line JSON dump files in ``path``;
+    ``slice_file`` names the file each playlist came from."""
+    from pyspark.sql import functions as F
+
+    from cadenza.schemas import PLAYLISTS
+    from cadenza.sources.tables import PLAYLIST_FILE
+
+    reader = spark.readStream.schema(PLAYLIST_FILE).option("multiLine", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.json(path)
+    return files.select(
+        F.inline("playlists"), F.element_at(F.split(F.input_file_name(), "/"), -1).alias("slice_file")
+    ).select(*PLAYLISTS.fieldNames())
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.playlists import current_playlists
 from cadenza.plans.catalogue import entries_with_sentiment
 from cadenza.schemas import PLAYLIST_TRACKS_COLUMNS, PLAYLISTS
-from cadenza.streaming.common import run_to_completion, stream_source, write_batch
+from cadenza.streaming.common import playlist_json_source, run_to_completion, stream_source, write_batch
 
 FILES_PER_BATCH = 10
 _VERSIONS_SCHEMA = "pid bigint, modified_at bigint, batch_id long"
@@ -43,9 +43,17 @@ def start_playlist_ingest(
     files_per_batch: int = FILES_PER_BATCH,
     available_now: bool = True,
     file_glob: str | None = None,
+    fmt: str = "parquet",
 ):
-    """Start the ingest query over slice files; returns the ``StreamingQuery``."""
-    dump = stream_source(spark, source, PLAYLISTS, files_per_batch, file_glob)
+    """Start the ingest query over slice files; returns the ``StreamingQuery``.
+
+    ``fmt`` is ``parquet`` for exported playlist tables or ``json`` for the
+    raw multi-line dump files.
+    """
+    if fmt == "json":
+        dump = playlist_json_source(spark, source, files_per_batch)
+    else:
+        dump = stream_source(spark, source, PLAYLISTS, files_per_batch, file_glob)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         newest = current_playlists(batch)

@@ -89,3 +89,25 @@ def test_playlist_ingest_equals_batch_build(spark, sf_dir, scratch):
     run_to_completion(playlist_stream.start_playlist_ingest(spark, src, lexicon, out, ckpt, files_per_batch=2))
     expected = build_playlist_tracks(t["playlists"], lexicon)
     assert _rows(playlist_stream.current_entries(spark, out)) == _rows(expected)
+
+
+def test_playlist_ingest_from_json_dump_files(spark, sf_dir, scratch):
+    import json
+
+    dump = pq.read_table(f"{sf_dir}/playlists.parquet").to_pylist()
+    slices = sorted({p["slice_file"] for p in dump})
+    src, out, ckpt = f"{scratch}/json", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(src)
+    for i, name in enumerate(slices):
+        doc = {"playlists": [{k: v for k, v in p.items() if k != "slice_file"} for p in dump if p["slice_file"] == name]}
+        path = os.path.join(src, name)
+        with open(path, "w") as fh:
+            json.dump(doc, fh)
+        stamp = time.time() - 1000 + i
+        os.utime(path, (stamp, stamp))
+    t = read_tables(spark, sf_dir, "playlists", "sentiment_lexicon")
+    run_to_completion(
+        playlist_stream.start_playlist_ingest(spark, src, t["sentiment_lexicon"], out, ckpt, files_per_batch=3, fmt="json")
+    )
+    expected = build_playlist_tracks(t["playlists"], t["sentiment_lexicon"])
+    assert _rows(playlist_stream.current_entries(spark, out)) == _rows(expected)
