@@ -43,7 +43,7 @@ def _unit(features: F.Column) -> F.Column:
     return F.when(norm == 0, features).otherwise(F.transform(features, lambda x: x / norm))
 
 
-def build_ivf_index(vectors: DataFrame, n_lists: int | None = None, seed: int = 7, max_iter: int = 20) -> IvfIndex:
+def build_ivf_index(vectors: DataFrame, n_lists: int | None = None, seed: int = 7, max_iter: int = 10) -> IvfIndex:
     """Cluster the catalogue into lists; only the centroids reach the driver."""
     n_tracks = vectors.count()
     n_lists = min(MAX_LISTS, n_lists or max(1, round(math.sqrt(n_tracks))))
