@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the table jobs return.
+"""DuckDB SQL stating what the table jobs return.
 
 Each statement runs over views named after the tables (``playlists``,
 ``audio_features``, ``track_details``, ``recommend_requests``,
@@ -305,7 +305,7 @@ CURRENT_PLAYLISTS_SQL = """
 SELECT * FROM playlists QUALIFY row_number() OVER (PARTITION BY pid ORDER BY modified_at DESC) = 1
 """
 
-REFERENCE_SQL = {
+SQL_BY_JOB = {
     "build_playlist_tracks": PLAYLIST_TRACKS_SQL,
     "flatten_tracks": FLATTEN_TRACKS_SQL,
     "current_playlists": CURRENT_PLAYLISTS_SQL,

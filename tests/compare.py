@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL."""
+"""Comparing Spark results with DuckDB statements of the same query."""
 
 from __future__ import annotations
 

@@ -49,6 +49,7 @@ def test_repeated_seed_counts_each_time(spark, fan):
 
 
 def test_unknown_and_placeholder_seeds(spark, fan):
+    # made-up request messages with a placeholder, a number and an unknown id
     msgs = spark.createDataFrame(
         [(1, None, '{"a": ["v00", "-1", -1, "nope"]}'), (2, None, '{"b": []}')],
         "msg_offset bigint, received_at timestamp, body string",
@@ -78,6 +79,7 @@ def test_cosine_similarity(spark):
 
 
 def test_title_sentiment(spark):
+    # a made-up three-word lexicon and made-up titles
     lexicon = spark.createDataFrame(
         [("hot", 0.25, 0.75), ("cold", -0.5, 1.0), ("gizmo", 0.5, 0.5)], "word string, polarity double, subjectivity double"
     )
@@ -90,6 +92,7 @@ def test_title_sentiment(spark):
 
 
 def test_sentiment_buckets_have_one_slot_each(spark):
+    # made-up lexicon words placed on each bucket boundary
     lexicon = spark.createDataFrame([("x", -0.1, 1 / 3), ("y", 0.0, 0.34), ("z", 0.1, 0.0)],
                                     "word string, polarity double, subjectivity double")
     titles = spark.createDataFrame([("x",), ("y",), ("z",)], "track_name string")
@@ -144,6 +147,7 @@ def test_malformed_messages_are_rejected_with_a_reason(spark):
 
 
 def test_earliest_delivery_counts(spark):
+    # made-up redelivery of one request id with a different body
     msgs = spark.createDataFrame(
         [(5, None, '{"r": ["b"]}'), (3, None, '{"r": ["a"], "s": ["z"]}')],
         "msg_offset bigint, received_at timestamp, body string",
