@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.schemas import KEY_COLUMNS, MODE_COLUMNS, SCALED_COLUMNS, SENTIMENT_COLUMNS, VECTOR_COLUMNS
@@ -52,3 +52,28 @@ def assemble_vectors(track_features: DataFrame, columns: list[str] = VECTOR_COLU
 def project_song_info(track_features: DataFrame) -> DataFrame:
     """The narrow catalogue read by search and detailed replies."""
     return track_features.select("id", "track_name", "artist_name")
+
+
+def popular_tracks(playlist_tracks: DataFrame, track_features: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` catalogue tracks in the most current playlists.
+
+    A fallback list for requests without a known seed. Each playlist counts
+    once per track; the count is a partial aggregate before its shuffle, so a
+    track in a large share of playlists costs one row per partition. Ties are
+    broken by id. ``(rank, id, track_uri, track_name, artist_name, playlists)``.
+    """
+    counts = (
+        playlist_tracks.where(F.col("track_uri").isNotNull())
+        .select("track_uri", "pid")
+        .distinct()
+        .groupBy("track_uri")
+        .agg(F.count(F.lit(1)).alias("playlists"))
+    )
+    ranked = counts.join(track_features.select("id", "track_uri", "track_name", "artist_name"), "track_uri")
+    w = Window.orderBy(F.col("playlists").desc(), F.col("id").asc())
+    return (
+        ranked.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= n)
+        .select(F.col("rank").cast("int").alias("rank"), "id", "track_uri", "track_name", "artist_name",
+                F.col("playlists").cast("bigint").alias("playlists"))
+    )

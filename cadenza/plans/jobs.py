@@ -116,6 +116,12 @@ def dedup_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat_ops.dedup_tracks(spark.read.parquet(catalogue_for(spark, data_dir).playlist_tracks))
 
 
+def popular_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 catalogue tracks in the most current playlists."""
+    out = catalogue_for(spark, data_dir)
+    return cat_ops.popular_tracks(spark.read.parquet(out.playlist_tracks), spark.read.parquet(out.track_features))
+
+
 def catalogue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of the dump, the catalogue and the request log, in one row."""
     out = catalogue_for(spark, data_dir)

@@ -305,7 +305,20 @@ CURRENT_PLAYLISTS_SQL = """
 SELECT * FROM playlists QUALIFY row_number() OVER (PARTITION BY pid ORDER BY modified_at DESC) = 1
 """
 
+POPULAR_TRACKS_SQL = (
+    _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES)
+    + """,
+counts AS (
+  SELECT track_uri, count(DISTINCT pid) AS playlists FROM playlist_tracks WHERE track_uri IS NOT NULL GROUP BY track_uri
+)
+SELECT CAST(row_number() OVER (ORDER BY c.playlists DESC, f.id) AS INTEGER) AS rank, f.id, f.track_uri, f.track_name,
+       f.artist_name, CAST(c.playlists AS BIGINT) AS playlists
+FROM counts c JOIN track_features f ON f.track_uri = c.track_uri
+QUALIFY rank <= 100"""
+)
+
 SQL_BY_JOB = {
+    "popular_tracks": POPULAR_TRACKS_SQL,
     "build_playlist_tracks": PLAYLIST_TRACKS_SQL,
     "flatten_tracks": FLATTEN_TRACKS_SQL,
     "current_playlists": CURRENT_PLAYLISTS_SQL,
