@@ -44,16 +44,26 @@ def start_recommendation_stream(
     k: int = 10,
     available_now: bool = True,
     file_glob: str | None = None,
+    redelivery_horizon: str | None = None,
 ):
     """Start the serving query; returns the ``StreamingQuery``.
 
+    By default every request id ever answered is remembered, so a
+    redelivery is dropped however late it comes. ``redelivery_horizon``
+    (for example ``"7 days"``) bounds that state instead: ids are forgotten
+    once the arrival-time watermark passes them by the horizon, and a
+    redelivery arriving later than that would be answered again.
+
     Writes ``replies`` (request_id, rank, id, sim), ``messages``
     (request_id, value) and ``rejects`` under ``out_dir``, one partition per
     micro-batch.
     """
     decoded = _decode_stream(stream_source(spark, source, RECOMMEND_REQUESTS, max_files_per_trigger, file_glob))
     valid = decoded.where(F.col("request_id").isNotNull() & F.col("elements").isNotNull())
-    firsts = valid.dropDuplicates(["request_id"])
+    if redelivery_horizon:
+        firsts = valid.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        firsts = valid.dropDuplicates(["request_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         requests = batch.select(

@@ -111,3 +111,15 @@ def test_playlist_ingest_from_json_dump_files(spark, sf_dir, scratch):
     )
     expected = build_playlist_tracks(t["playlists"], t["sentiment_lexicon"])
     assert _rows(playlist_stream.current_entries(spark, out)) == _rows(expected)
+
+
+def test_recommendation_stream_with_bounded_dedup_state(spark, sf_dir, scratch):
+    messages = pq.read_table(f"{sf_dir}/recommend_requests.parquet")
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _write_parts(messages, src, _split_by(messages, "msg_offset", 2))
+    vectors = jobs.export_track_vectors(spark, sf_dir)
+    run_to_completion(
+        rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt, max_files_per_trigger=1,
+                                               redelivery_horizon="3650 days")
+    )
+    assert _rows(rec_stream.read_replies(spark, out)) == _rows(jobs.recommend(spark, sf_dir))
