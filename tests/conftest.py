@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from cadenza.session import build_session
+from cadenza.session import build_session, ship_package
 
 
 def data_root() -> str:
@@ -35,6 +35,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(folder)
+    ship_package(session)
     yield session
     session.stop()
 
