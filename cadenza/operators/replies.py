@@ -31,8 +31,7 @@ def recommend_with_details(
     recommendations get an empty list. Both lookups are left joins on id.
     """
     enriched = (
-        recommendations.join(song_info.select("id", "track_name", "artist_name"), "id", "left")
-        .join(cover_art_urls(track_details), "id", "left")
+        attach_cover_art(attach_song_info(recommendations, song_info), track_details)
         .select(
             "request_id",
             F.struct(
@@ -45,7 +44,7 @@ def recommend_with_details(
             ).alias("item"),
         )
     )
-    items = enriched.groupBy("request_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    items = collect_responses(enriched, "request_id", "item", "items")
     return (
         requests.select("request_id")
         .join(items, "request_id", "left")
@@ -53,6 +52,24 @@ def recommend_with_details(
     )
 
 
+def attach_song_info(results: DataFrame, song_info: DataFrame) -> DataFrame:
+    """Add title and artist to result rows by id; null when the id is missing."""
+    return results.join(song_info.select("id", "track_name", "artist_name"), "id", "left")
+
+
+def attach_cover_art(results: DataFrame, track_details: DataFrame) -> DataFrame:
+    """Add the cover URL to result rows by id; null without details or images."""
+    return results.join(cover_art_urls(track_details), "id", "left")
+
+
+def collect_responses(rows: DataFrame, key: str, item: str, out: str) -> DataFrame:
+    """One ordered list per key of struct items whose first field is the rank.
+
+    Each list is bounded by the result limit (10 or 20 items).
+    """
+    return rows.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias(out))
+
+
 def encode_recommend_replies(recommendations: DataFrame, requests: DataFrame) -> DataFrame:
     """``{"playlist":[ids in rank order]}`` per request id, empty when none."""
     lists = recommendations.groupBy("request_id").agg(

@@ -22,6 +22,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, executor_cores: int, target_partition_bytes: int = 128 * 1024**2) -> dict:
+    """Partition settings for a job reading about ``input_bytes``.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of
+    input (at least two per core) and adaptive execution coalesces the small
+    ones; file splits use the same target size, so every task's input fits
+    comfortably in executor memory. At 100 TB this gives ~800,000 shuffle
+    partitions before coalescing.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+
+
 def build_session(app_name: str = "cadenza", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a SparkSession with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
