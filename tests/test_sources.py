@@ -65,3 +65,14 @@ def test_custom_title_scorer_runs_once_per_title(spark):
     assert rows["good song"].polarity_positive == 0.5 and rows["good song"].subjectivity_high == 0.3
     assert rows["bad"].polarity_negative == 0.5
     assert rows[None].polarity_neutral == 0.5 and rows[None].subjectivity_low == 0.3
+
+
+def test_every_package_folder_is_a_regular_package():
+    # executors import the package from a zip, which needs __init__.py files
+    import cadenza
+
+    root = os.path.dirname(cadenza.__file__)
+    for folder, dirs, files in os.walk(root):
+        dirs[:] = [d for d in dirs if d != "__pycache__"]
+        if any(f.endswith(".py") for f in files):
+            assert "__init__.py" in files, folder
