@@ -28,6 +28,7 @@ from cadenza.operators import similarity as sim_ops
 from cadenza.operators import summary as summary_ops
 from cadenza.operators import harvest as harvest_ops
 from cadenza.plans import catalogue as cat_plan
+from cadenza.plans import serving
 from cadenza.streaming import harvest as harvest_stream
 from cadenza.streaming import playlists as playlist_stream
 from cadenza.streaming import recommendations as rec_stream
@@ -235,8 +236,9 @@ def publish_song_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed seed list per request id."""
-    return req_ops.decode_requests(_tables(spark, data_dir, "recommend_requests"))
+    """One typed seed list per request id; undecodable messages go to a rejects table."""
+    rejects = f"{run_folder(spark, 'decode_requests')}/rejects"
+    return serving.decode_with_rejects(_tables(spark, data_dir, "recommend_requests"), rejects)
 
 
 def reject_malformed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,8 +276,13 @@ def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten recommendations per request: top 15, seeds removed, first 10."""
-    return sim_ops.recommend_from_profiles(_vectors(spark, data_dir), _profiles(spark, data_dir), pool=15, k=10)
+    """Ten recommendations per request: top 15, seeds removed, first 10.
+
+    Unknown seed ids are written to an unknown-seeds table of the run.
+    """
+    run = run_folder(spark, "recommend")
+    requests = serving.decode_with_rejects(_tables(spark, data_dir, "recommend_requests"), f"{run}/rejects")
+    return serving.recommend_requests(_vectors(spark, data_dir), requests, f"{run}/unknown_seeds", pool=15, k=10)
 
 
 def recommend_fill_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,8 +369,10 @@ def encode_detailed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 20 pattern matches per search query."""
-    return search_ops.search_songs(_song_info(spark, data_dir), _tables(spark, data_dir, "search_requests"))
+    """Up to 20 pattern matches per search query; invalid patterns are
+    written to an invalid-patterns table of the run."""
+    invalid = f"{run_folder(spark, 'search_songs')}/invalid_patterns"
+    return serving.search_with_report(_song_info(spark, data_dir), _tables(spark, data_dir, "search_requests"), invalid)
 
 
 def search_songs_literal(spark: SparkSession, data_dir: str) -> DataFrame:

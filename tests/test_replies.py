@@ -33,3 +33,17 @@ def test_detailed_replies_carry_every_recommendation(spark, sf_dir):
         }
     plain = {r.request_id: json.loads(r.value) for r in jobs.encode_recommend_replies(spark, sf_dir).collect()}
     assert plain == {rid: {"playlist": [tid for _, tid in sorted(recs.get(rid, []))]} for rid in request_ids}
+
+
+def test_serving_writes_its_reports(spark, sf_dir, scratch):
+    from cadenza.plans import serving
+
+    messages = spark.read.parquet(f"{sf_dir}/recommend_requests.parquet")
+    requests = serving.decode_with_rejects(messages, f"{scratch}/rejects")
+    recs = serving.recommend_requests(jobs.export_track_vectors(spark, sf_dir), requests, f"{scratch}/unknown")
+    assert recs.count() == jobs.recommend(spark, sf_dir).count()
+    assert spark.read.parquet(f"{scratch}/rejects").count() == jobs.reject_malformed_requests(spark, sf_dir).count()
+    assert spark.read.parquet(f"{scratch}/unknown").count() == jobs.unknown_seeds(spark, sf_dir).count()
+    queries = spark.read.parquet(f"{sf_dir}/search_requests.parquet")
+    serving.search_with_report(jobs.publish_song_info(spark, sf_dir), queries, f"{scratch}/invalid").count()
+    assert spark.read.parquet(f"{scratch}/invalid").count() == jobs.validate_search_patterns(spark, sf_dir).count()
