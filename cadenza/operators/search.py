@@ -64,6 +64,10 @@ def match_songs(song_info: DataFrame, queries: DataFrame, literal: bool = False,
     if not literal:
         texts = texts.where(pattern_is_valid(F.col("pattern")))
     songs = song_info.select("id", "track_name", "artist_name")
+    parallelism = songs.sparkSession.sparkContext.defaultParallelism
+    if songs.rdd.getNumPartitions() < parallelism:
+        # a small catalogue read as one split would match in a single task
+        songs = songs.repartition(parallelism)
     n = texts.count()
     blocks = max(1, math.ceil(n / MAX_BROADCAST_PATTERNS))
     if blocks == 1:
