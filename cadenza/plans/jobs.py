@@ -28,6 +28,7 @@ from cadenza.operators import similarity as sim_ops
 from cadenza.operators import summary as summary_ops
 from cadenza.operators import harvest as harvest_ops
 from cadenza.plans import catalogue as cat_plan
+from cadenza.plans import evaluation
 from cadenza.plans import serving
 from cadenza.streaming import harvest as harvest_stream
 from cadenza.streaming import playlists as playlist_stream
@@ -304,6 +305,12 @@ def recommend_for_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim_ops.recommend_from_profiles(vectors, profiles, key="pid", pool=15, k=10)
 
 
+def evaluate_playlist_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out hits of ten recommendations per current playlist."""
+    entries = spark.read.parquet(catalogue_for(spark, data_dir).playlist_tracks)
+    return evaluation.evaluate_continuation(entries, _vectors(spark, data_dir))
+
+
 def similar_tracks_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every catalogue track, its ten most similar other tracks."""
     vectors = _vectors(spark, data_dir)
