@@ -59,6 +59,24 @@ def build_ivf_index(vectors: DataFrame, n_lists: int | None = None, seed: int =
     return IvfIndex(tracks, centroids, sizes, len(model.clusterCenters()))
 
 
+def save_index(index: IvfIndex, path: str) -> None:
+    """Write the index as tables beside the snapshot it was built from."""
+    index.tracks.write.mode("overwrite").parquet(f"{path}/tracks")
+    index.centroids.coalesce(1).write.mode("overwrite").parquet(f"{path}/centroids")
+    index.sizes.coalesce(1).write.mode("overwrite").parquet(f"{path}/sizes")
+
+
+def load_index(spark, path: str) -> IvfIndex:
+    """Read a written index back; the list count comes from its centroids."""
+    centroids = spark.read.parquet(f"{path}/centroids")
+    return IvfIndex(
+        spark.read.parquet(f"{path}/tracks"),
+        centroids,
+        spark.read.parquet(f"{path}/sizes"),
+        centroids.count(),
+    )
+
+
 def probe_lists(
     index: IvfIndex,
     profiles: DataFrame,

@@ -214,7 +214,9 @@ def rebuild_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir, "playlists", "sentiment_lexicon", "audio_features")
     out = cat_plan.CatalogueOutput(run_folder(spark, "catalogue"))
     vectors = cat_plan.rebuild_catalogue(spark, t["playlists"], t["sentiment_lexicon"], t["audio_features"], out)
-    _CATALOGUES[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = out
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    _CATALOGUES[key] = out
+    _INDEXES.pop(key, None)
     return vectors
 
 
@@ -321,11 +323,25 @@ def similar_tracks_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.select(F.col("source_id").alias("id"), "rank", F.col("id").alias("similar_id"), "sim")
 
 
+_INDEXES: dict[tuple[str, str], str] = {}
+
+
+def index_for(spark: SparkSession, data_dir: str) -> ann_ops.IvfIndex:
+    """The inverted-list index of the catalogue's snapshot, built and written
+    beside it on first use."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _INDEXES:
+        path = f"{catalogue_for(spark, data_dir).root}/ivf_index"
+        ann_ops.save_index(ann_ops.build_ivf_index(_vectors(spark, data_dir)), path)
+        _INDEXES[key] = path
+    return ann_ops.load_index(spark, _INDEXES[key])
+
+
 def approx_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations through the inverted-list index instead of a full scan."""
     vectors = _vectors(spark, data_dir)
     profiles = _profiles(spark, data_dir)
-    index = ann_ops.build_ivf_index(vectors)
+    index = index_for(spark, data_dir)
     cands = ann_ops.approx_candidates(index, profiles, "request_id", pool=15)
     return sim_ops.recommend_from_profiles(vectors, profiles, pool=15, k=10, candidates=cands)
 
@@ -336,7 +352,7 @@ def approx_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = vectors.select(
         F.col("id").alias("source_id"), F.col("features").alias("profile"), F.array("id").alias("seed_ids")
     )
-    index = ann_ops.build_ivf_index(vectors)
+    index = index_for(spark, data_dir)
     cands = ann_ops.approx_candidates(index, profiles, "source_id", pool=15)
     recs = sim_ops.recommend_from_profiles(vectors, profiles, key="source_id", pool=15, k=10, candidates=cands)
     return recs.select(F.col("source_id").alias("id"), "rank", F.col("id").alias("similar_id"), "sim")
