@@ -48,7 +48,9 @@ def build_ivf_index(vectors: DataFrame, n_lists: int | None = None, seed: int =
     n_tracks = vectors.count()
     n_lists = min(MAX_LISTS, n_lists or max(1, round(math.sqrt(n_tracks))))
     unit = vectors.select("id", "features", array_to_vector(_unit(F.col("features"))).alias("v"))
-    model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="v", predictionCol="list_id").fit(unit)
+    model = KMeans(
+        k=n_lists, seed=seed, maxIter=max_iter, initMode="random", featuresCol="v", predictionCol="list_id"
+    ).fit(unit)
     tracks = model.transform(unit).select("id", "features", F.col("list_id").cast("int").alias("list_id"))
     spark = vectors.sparkSession
     centroids = spark.createDataFrame(
