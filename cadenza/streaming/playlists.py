@@ -1,23 +1,31 @@
 """Ingesting the playlist dump as a stream of slice files.
 
-The entry table is kept as an append-only log of playlist versions:
+Which version of a playlist is current is kept in the streaming state
+store: the stream is grouped by ``pid`` and a stateful function remembers
+each pid's newest ``modified_at``, letting through only versions newer than
+every one seen before (older or equal versions change nothing). Each
+micro-batch therefore looks up only its own pids, and the state is
+checkpointed with the query.
+
+The entry table is an append-only log of accepted versions:
 
 * ``versions/batch_id=<n>``: ``(pid, modified_at)`` of every version a
   micro-batch accepted;
 * ``entries/batch_id=<n>``: the entries (with sentiment) of those versions.
 
-A micro-batch accepts, per pid, its newest version if it is newer than every
-version accepted by earlier micro-batches; older or equal versions change
-nothing. The current entry table is the log's newest version per pid, so a
-later version replaces all entries of an earlier one without rewriting them.
+The current entry table is the log's newest version per pid, so a later
+version replaces all entries of an earlier one without rewriting them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cadenza.operators.playlists import current_playlists
 from cadenza.plans.catalogue import entries_with_sentiment
 from cadenza.schemas import PLAYLIST_TRACKS_COLUMNS, PLAYLISTS
 from cadenza.streaming.common import playlist_json_source, run_to_completion, stream_source, write_batch
@@ -26,12 +34,19 @@ FILES_PER_BATCH = 10
 _VERSIONS_SCHEMA = "pid bigint, modified_at bigint, batch_id long"
 
 
-def _accepted_versions(spark: SparkSession, out_dir: str, before_batch: int) -> DataFrame:
-    try:
-        versions = spark.read.schema(_VERSIONS_SCHEMA).parquet(f"{out_dir}/versions")
-    except Exception:  # no micro-batch has written yet
-        return spark.createDataFrame([], _VERSIONS_SCHEMA)
-    return versions.where(F.col("batch_id") < before_batch)
+def _newer_versions(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit this micro-batch's newest version of one pid if it beats the state."""
+    newest = None
+    for frame in frames:
+        best = frame.loc[frame["modified_at"].idxmax()]
+        if newest is None or best["modified_at"] > newest["modified_at"]:
+            newest = best
+    if newest is None:
+        return
+    known = state.get[0] if state.exists else None
+    if known is None or newest["modified_at"] > known:
+        state.update((int(newest["modified_at"]),))
+        yield pd.DataFrame([newest.to_dict()])
 
 
 def start_playlist_ingest(
@@ -54,21 +69,17 @@ def start_playlist_ingest(
         dump = playlist_json_source(spark, source, files_per_batch)
     else:
         dump = stream_source(spark, source, PLAYLISTS, files_per_batch, file_glob)
+    accepted = dump.groupBy("pid").applyInPandasWithState(
+        _newer_versions, PLAYLISTS, "known_at long", "append", GroupStateTimeout.NoTimeout
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        newest = current_playlists(batch)
-        seen = _accepted_versions(spark, out_dir, batch_id)
-        known = seen.groupBy("pid").agg(F.max("modified_at").alias("known_at"))
-        accepted = newest.join(known, "pid", "left").where(
-            F.col("known_at").isNull() | (F.col("modified_at") > F.col("known_at"))
-        ).drop("known_at")
-        write_batch(accepted.select("pid", "modified_at"), f"{out_dir}/versions", batch_id)
+        write_batch(batch.select("pid", "modified_at"), f"{out_dir}/versions", batch_id)
         versions = spark.read.parquet(f"{out_dir}/versions/batch_id={batch_id}")
-        fresh = accepted.join(versions, ["pid", "modified_at"], "left_semi")
-        entries = entries_with_sentiment(fresh, lexicon).join(versions, "pid")
+        entries = entries_with_sentiment(batch, lexicon).join(versions, "pid")
         write_batch(entries, f"{out_dir}/entries", batch_id)
 
-    writer = dump.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = accepted.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -123,3 +123,40 @@ def test_recommendation_stream_with_bounded_dedup_state(spark, sf_dir, scratch):
                                                redelivery_horizon="3650 days")
     )
     assert _rows(rec_stream.read_replies(spark, out)) == _rows(jobs.recommend(spark, sf_dir))
+
+
+def test_older_versions_arriving_later_change_nothing(spark, scratch):
+    import pyarrow as pa
+
+    from cadenza.schemas import PLAYLISTS
+
+    lexicon = spark.createDataFrame([("love", 0.5, 0.6)], "word string, polarity double, subjectivity double")
+
+    def playlist(modified_at, titles):
+        # a made-up playlist version
+        tracks = [{"pos": i, "artist_name": "a", "track_uri": f"music:track:{t}", "track_name": t,
+                   "album_uri": "al", "artist_uri": "ar", "duration_ms": 1, "album_name": "x"} for i, t in enumerate(titles)]
+        return {"pid": 1, "name": "p", "description": None, "collaborative": "false", "modified_at": modified_at,
+                "num_tracks": len(titles), "num_albums": 1, "num_followers": 0, "num_edits": 0, "duration_ms": 1,
+                "num_artists": 1, "slice_file": f"s{modified_at}", "tracks": tracks}
+
+    schema = spark.createDataFrame([], PLAYLISTS).toArrow().schema
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(src)
+
+    def add(i, version):
+        path = os.path.join(src, f"part-{i:04d}.parquet")
+        pq.write_table(pa.Table.from_pylist([version], schema=schema), path)
+        stamp = time.time() - 1000 + i
+        os.utime(path, (stamp, stamp))
+
+    def titles_now():
+        run_to_completion(playlist_stream.start_playlist_ingest(spark, src, lexicon, out, ckpt, files_per_batch=1))
+        return sorted(r.track_name for r in playlist_stream.current_entries(spark, out).collect())
+
+    add(0, playlist(5, ["love me", "b"]))
+    assert titles_now() == ["b", "love me"]
+    add(1, playlist(3, ["old"]))
+    assert titles_now() == ["b", "love me"]
+    add(2, playlist(7, ["c"]))
+    assert titles_now() == ["c"]
