@@ -1,9 +1,11 @@
 """Harvesting audio features continuously as dump files land.
 
-Each micro-batch (a group of slice files) yields its track ids; ids already
-in the feature store or already fetched by an earlier micro-batch are
-skipped, the rest are packed into batches of 100, looked up, and the usable
-records are written to the micro-batch's own partition of the store.
+Each micro-batch (a group of slice files) yields its track ids. Ids seen by
+an earlier micro-batch are dropped by the stream's de-duplication, kept in
+the checkpointed state store, so a micro-batch looks up only its own ids;
+ids already in the feature store are skipped too. The rest are packed into
+batches of 100 and looked up, and the usable records are written to the
+micro-batch's own partition of the store.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.functions.text import extract_track_id
 from cadenza.operators import harvest
 from cadenza.schemas import AUDIO_RECORD, PLAYLISTS
 from cadenza.streaming.common import run_to_completion, stream_source, write_batch
@@ -38,26 +41,26 @@ def start_feature_harvest(
     ``known`` holds records fetched before the stream started; ``lookup``
     turns lookup batches ``(shard, batch_no, ids)`` into replies (for example
     :func:`harvest.fetch_audio_features` with a service client, or
-    :func:`harvest.lookup_from_table`). Writes ``records`` and ``failed``
-    under ``out_dir``.
+    :func:`harvest.lookup_from_table`). Writes ``replies``, ``records`` and
+    ``failed`` under ``out_dir``.
     """
     dump = stream_source(spark, source, PLAYLISTS, files_per_batch, file_glob)
+    ids = (
+        dump.select(F.explode("tracks.track_uri").alias("track_uri"))
+        .select(extract_track_id("track_uri").alias("id"))
+        .where(F.col("id").isNotNull())
+        .dropDuplicates(["id"])
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = known.select("id")
-        try:
-            earlier = spark.read.schema(_STORED).parquet(f"{out_dir}/records")
-            seen = seen.unionByName(earlier.where(F.col("batch_id") < batch_id).select("id"))
-        except Exception:  # first micro-batch: nothing fetched yet
-            pass
-        ids = harvest.dump_track_ids(batch).join(seen, "id", "left_anti")
-        replies = lookup(harvest.batch_requests(harvest.pack_batches(ids)))
+        fresh = batch.join(known.select("id"), "id", "left_anti")
+        replies = lookup(harvest.batch_requests(harvest.pack_batches(fresh)))
         write_batch(replies, f"{out_dir}/replies", batch_id)
         stored = spark.read.parquet(f"{out_dir}/replies/batch_id={batch_id}")
         write_batch(harvest.drop_missing_features(stored), f"{out_dir}/records", batch_id)
         write_batch(harvest.failed_batches(stored), f"{out_dir}/failed", batch_id)
 
-    writer = dump.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = ids.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

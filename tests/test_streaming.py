@@ -6,6 +6,7 @@ import os
 import time
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cadenza.plans import jobs
 from cadenza.plans.catalogue import build_playlist_tracks
@@ -160,3 +161,35 @@ def test_older_versions_arriving_later_change_nothing(spark, scratch):
     assert titles_now() == ["b", "love me"]
     add(2, playlist(7, ["c"]))
     assert titles_now() == ["c"]
+
+
+def test_feature_harvest_stream_fetches_each_id_once(spark, sf_dir, scratch):
+    from cadenza.operators import harvest
+    from cadenza.streaming import harvest as harvest_stream
+
+    dump = pq.read_table(f"{sf_dir}/playlists.parquet")
+    slices = sorted(set(dump["slice_file"].to_pylist()))
+    parts = [[i for i, s in enumerate(dump["slice_file"].to_pylist()) if s == name] for name in slices]
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _write_parts(dump, src, parts[:2])
+    mirror = spark.read.parquet(f"{sf_dir}/audio_features.parquet")
+    known = mirror.limit(0).select("id")
+
+    def lookup(batches):
+        return harvest.lookup_from_table(batches, mirror)
+
+    def run():
+        run_to_completion(harvest_stream.start_feature_harvest(spark, src, known, lookup, out, ckpt, files_per_batch=1))
+
+    run()
+    for i, idx in enumerate(parts[2:], start=2):
+        pq.write_table(dump.take(idx), os.path.join(src, f"part-{i:04d}.parquet"))
+    run()
+    run()
+    looked_up = spark.read.parquet(f"{out}/replies").select(F.explode("ids").alias("id")).collect()
+    ids = [r.id for r in looked_up]
+    assert len(ids) == len(set(ids))
+    batch_ids = {r.id for r in harvest.dump_track_ids(spark.read.parquet(f"{sf_dir}/playlists.parquet")).collect()}
+    assert set(ids) == batch_ids
+    stored = {r.id for r in spark.read.parquet(f"{out}/records").collect()}
+    assert stored == {r.id for r in jobs.harvest_audio_features(spark, sf_dir).collect()}
