@@ -76,3 +76,13 @@ def test_every_package_folder_is_a_regular_package():
         dirs[:] = [d for d in dirs if d != "__pycache__"]
         if any(f.endswith(".py") for f in files):
             assert "__init__.py" in files, folder
+
+
+def test_command_line_runs_a_job(spark, sf_dir, scratch):
+    from cadenza.__main__ import job_names, main
+
+    assert {"recommend", "rebuild_catalogue", "search_songs"} <= set(job_names())
+    from cadenza.plans import jobs
+
+    main(["decode_requests", sf_dir, f"{scratch}/decoded"])
+    assert spark.read.parquet(f"{scratch}/decoded").count() == jobs.decode_requests(spark, sf_dir).count()
