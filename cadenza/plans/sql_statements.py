@@ -317,7 +317,36 @@ FROM counts c JOIN track_features f ON f.track_uri = c.track_uri
 QUALIFY rank <= 100"""
 )
 
+RECOMMEND_REPLIES_SQL = (
+    _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES, REQUESTS_CTES, SCORING_CTES)
+    + """,
+recs AS (
+  SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY pool_rank) AS INTEGER) AS rank, id
+  FROM pool WHERE pool_rank <= 15 AND NOT list_contains(seed_ids, id)
+  QUALIFY rank <= 10
+)
+SELECT d.request_id,
+       to_json({'playlist': coalesce(list(r.id ORDER BY r.rank) FILTER (WHERE r.id IS NOT NULL), []::VARCHAR[])}) AS value
+FROM decoded d LEFT JOIN recs r ON r.request_id = d.request_id
+GROUP BY d.request_id"""
+)
+
+CATALOGUE_SUMMARY_SQL = (
+    _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES, REQUESTS_CTES)
+    + """
+SELECT (SELECT count(*) FROM current_playlists) AS playlists,
+       (SELECT count(*) FROM playlist_tracks) AS entries,
+       (SELECT count(DISTINCT track_uri) FROM playlist_tracks) AS distinct_tracks,
+       (SELECT count(*) FROM track_features) AS featured_tracks,
+       (SELECT count(*) FROM audio_features) AS audio_records,
+       (SELECT count(*) FROM decoded) AS requests,
+       (SELECT count(*) FROM recommend_requests WHERE msg_offset NOT IN (SELECT msg_offset FROM arrays))
+         AS rejected_messages"""
+)
+
 SQL_BY_JOB = {
+    "encode_recommend_replies": RECOMMEND_REPLIES_SQL,
+    "catalogue_summary": CATALOGUE_SUMMARY_SQL,
     "popular_tracks": POPULAR_TRACKS_SQL,
     "build_playlist_tracks": PLAYLIST_TRACKS_SQL,
     "flatten_tracks": FLATTEN_TRACKS_SQL,
