@@ -344,7 +344,36 @@ SELECT (SELECT count(*) FROM current_playlists) AS playlists,
          AS rejected_messages"""
 )
 
+APPEND_AUDIO_SQL = "SELECT * FROM audio_features UNION ALL SELECT * FROM audio_features"
+
+PLAYLIST_RECOMMEND_SQL = (
+    _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES)
+    + """,
+pl_known AS (
+  SELECT f.pid, v.id, v.features
+  FROM flat f JOIN vectors v ON v.id = nullif(regexp_extract(f.track_uri, '([\\p{L}\\p{M}\\p{Nd}\\p{Pc}]+)$', 1), '')
+),
+pl_profiles AS (SELECT pid, [PROFILE_SUMS] AS profile, list(DISTINCT id) AS seed_ids FROM pl_known GROUP BY pid),
+pl_scored AS (
+  SELECT p.pid, v.id, p.seed_ids,
+         CASE WHEN sqrt(list_dot_product(p.profile, p.profile)) * sqrt(list_dot_product(v.features, v.features)) = 0
+              THEN CAST(0.0 AS DOUBLE)
+              ELSE list_dot_product(p.profile, v.features)
+                   / (sqrt(list_dot_product(p.profile, p.profile)) * sqrt(list_dot_product(v.features, v.features)))
+         END AS sim
+  FROM pl_profiles p, vectors v
+),
+pl_pool AS (
+  SELECT *, row_number() OVER (PARTITION BY pid ORDER BY round(sim, 9) DESC, id) AS pool_rank FROM pl_scored
+)
+SELECT pid, CAST(row_number() OVER (PARTITION BY pid ORDER BY pool_rank) AS INTEGER) AS rank, id, sim
+FROM pl_pool WHERE pool_rank <= 15 AND NOT list_contains(seed_ids, id)
+QUALIFY rank <= 10"""
+).replace("PROFILE_SUMS", ", ".join(f"sum(features[{i}])" for i in range(1, len(VECTOR_COLUMNS) + 1)))
+
 SQL_BY_JOB = {
+    "append_audio_records": APPEND_AUDIO_SQL,
+    "recommend_for_playlists": PLAYLIST_RECOMMEND_SQL,
     "encode_recommend_replies": RECOMMEND_REPLIES_SQL,
     "catalogue_summary": CATALOGUE_SUMMARY_SQL,
     "popular_tracks": POPULAR_TRACKS_SQL,
