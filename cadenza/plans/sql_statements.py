@@ -371,7 +371,48 @@ FROM pl_pool WHERE pool_rank <= 15 AND NOT list_contains(seed_ids, id)
 QUALIFY rank <= 10"""
 ).replace("PROFILE_SUMS", ", ".join(f"sum(features[{i}])" for i in range(1, len(VECTOR_COLUMNS) + 1)))
 
+DETAILS_CTES = """
+recs AS (
+  SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY pool_rank) AS INTEGER) AS rank, id
+  FROM pool WHERE pool_rank <= 15 AND NOT list_contains(seed_ids, id)
+  QUALIFY rank <= 10
+),
+covers AS (SELECT id, album.images[-1].url AS img_url FROM track_details),
+items AS (
+  SELECT r.request_id, r.rank, r.id, t.track_name, t.artist_name,
+         'https://tracks.example.invalid/track/' || r.id AS url, c.img_url
+  FROM recs r LEFT JOIN track_features t ON t.id = r.id LEFT JOIN covers c ON c.id = r.id
+),
+details AS (
+  SELECT d.request_id,
+         coalesce(
+           list({'rank': i.rank, 'id': i.id, 'track_name': i.track_name, 'artist_name': i.artist_name,
+                 'url': i.url, 'img_url': i.img_url}
+                ORDER BY i.rank, i.id, i.track_name NULLS FIRST, i.artist_name NULLS FIRST, i.url,
+                         i.img_url NULLS FIRST)
+             FILTER (WHERE i.id IS NOT NULL),
+           []) AS items
+  FROM decoded d LEFT JOIN items i ON i.request_id = d.request_id
+  GROUP BY d.request_id
+)"""
+
+DETAILS_SQL = (
+    _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES, REQUESTS_CTES, SCORING_CTES, DETAILS_CTES)
+    + "\nSELECT request_id, items FROM details"
+)
+
+DETAILED_REPLIES_SQL = (
+    _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES, REQUESTS_CTES, SCORING_CTES, DETAILS_CTES)
+    + """
+SELECT request_id,
+       to_json({'final': [{'id': x.id, 'track_name': x.track_name, 'artist_name': x.artist_name, 'url': x.url,
+                           'img_url': x.img_url} FOR x IN items]}) AS value
+FROM details"""
+)
+
 SQL_BY_JOB = {
+    "recommend_with_details": DETAILS_SQL,
+    "encode_detailed_replies": DETAILED_REPLIES_SQL,
     "append_audio_records": APPEND_AUDIO_SQL,
     "recommend_for_playlists": PLAYLIST_RECOMMEND_SQL,
     "encode_recommend_replies": RECOMMEND_REPLIES_SQL,
