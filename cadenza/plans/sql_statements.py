@@ -410,7 +410,23 @@ SELECT request_id,
 FROM details"""
 )
 
+LITERAL_SEARCH_SQL = (
+    _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES)
+    + """,
+asked AS (SELECT query_id, query FROM search_requests WHERE query IS NOT NULL AND length(query) >= 3),
+matches AS (
+  SELECT a.query_id, t.id, t.track_name, t.artist_name
+  FROM asked a JOIN track_features t
+    ON contains(lower(t.track_name), lower(a.query)) OR contains(lower(t.artist_name), lower(a.query))
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY id) AS INTEGER) AS rank, id, track_name,
+       artist_name
+FROM matches
+QUALIFY rank <= 20"""
+)
+
 SQL_BY_JOB = {
+    "search_songs_literal": LITERAL_SEARCH_SQL,
     "recommend_with_details": DETAILS_SQL,
     "encode_detailed_replies": DETAILED_REPLIES_SQL,
     "append_audio_records": APPEND_AUDIO_SQL,
