@@ -425,7 +425,22 @@ FROM matches
 QUALIFY rank <= 20"""
 )
 
+MALFORMED_REQUESTS_SQL = (
+    _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES, REQUESTS_CTES)
+    + """
+SELECT msg_offset, received_at, body,
+       CASE WHEN body IS NULL THEN 'null body'
+            WHEN trim(body) = '' THEN 'empty body'
+            WHEN NOT json_valid(body) THEN 'not valid JSON (malformed or truncated)'
+            WHEN json_type(body) <> 'OBJECT' THEN 'not a JSON object'
+            WHEN len(json_keys(body)) = 0 THEN 'empty object'
+            ELSE 'first value is not an array' END AS reason
+FROM recommend_requests
+WHERE msg_offset NOT IN (SELECT msg_offset FROM arrays)"""
+)
+
 SQL_BY_JOB = {
+    "reject_malformed_requests": MALFORMED_REQUESTS_SQL,
     "search_songs_literal": LITERAL_SEARCH_SQL,
     "recommend_with_details": DETAILS_SQL,
     "encode_detailed_replies": DETAILED_REPLIES_SQL,
