@@ -440,6 +440,8 @@ WHERE msg_offset NOT IN (SELECT msg_offset FROM arrays)"""
 )
 
 SQL_BY_JOB = {
+    "stream_recommendations": RECOMMEND_SQL,
+    "ingest_playlist_dump_stream": PLAYLIST_TRACKS_SQL,
     "reject_malformed_requests": MALFORMED_REQUESTS_SQL,
     "search_songs_literal": LITERAL_SEARCH_SQL,
     "recommend_with_details": DETAILS_SQL,
