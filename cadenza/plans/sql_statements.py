@@ -439,7 +439,61 @@ FROM recommend_requests
 WHERE msg_offset NOT IN (SELECT msg_offset FROM arrays)"""
 )
 
+CONTINUATION_SQL = (
+    _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES)
+    + """,
+known AS (
+  SELECT pid, pos, id FROM (
+    SELECT f.pid, f.pos, nullif(regexp_extract(f.track_uri, '([\\p{L}\\p{M}\\p{Nd}\\p{Pc}]+)$', 1), '') AS id
+    FROM flat f)
+  WHERE id IN (SELECT id FROM vectors)
+),
+ranked AS (
+  SELECT pid, pos, id, row_number() OVER (PARTITION BY pid ORDER BY pos, id) AS rn, count(*) OVER (PARTITION BY pid) AS n
+  FROM known
+),
+split AS (
+  SELECT pid, id, rn > n - greatest(1, CAST(ceil(n * 0.2) AS BIGINT)) AS held_out FROM ranked WHERE n >= 2
+),
+ev_profiles AS (
+  SELECT s.pid, [PROFILE_SUMS] AS profile, list(DISTINCT s.id) AS seed_ids
+  FROM split s JOIN vectors v ON v.id = s.id WHERE NOT s.held_out GROUP BY s.pid
+),
+ev_scored AS (
+  SELECT p.pid, v.id,
+         CASE WHEN sqrt(list_dot_product(p.profile, p.profile)) * sqrt(list_dot_product(v.features, v.features)) = 0
+              THEN CAST(0.0 AS DOUBLE)
+              ELSE list_dot_product(p.profile, v.features)
+                   / (sqrt(list_dot_product(p.profile, p.profile)) * sqrt(list_dot_product(v.features, v.features)))
+         END AS sim
+  FROM ev_profiles p, vectors v WHERE NOT list_contains(p.seed_ids, v.id)
+),
+ev_recs AS (
+  SELECT pid, id FROM ev_scored
+  QUALIFY row_number() OVER (PARTITION BY pid ORDER BY round(sim, 9) DESC, id) <= 10
+),
+hidden AS (SELECT DISTINCT pid, id FROM split WHERE held_out),
+per_pid AS (
+  SELECT s.pid,
+         CAST(sum(CASE WHEN NOT s.held_out THEN 1 ELSE 0 END) AS BIGINT) AS seeds,
+         CAST(count(DISTINCT CASE WHEN s.held_out THEN s.id END) AS BIGINT) AS held_out
+  FROM split s GROUP BY s.pid
+),
+counts AS (
+  SELECT p.pid, p.seeds, p.held_out,
+         CAST((SELECT count(*) FROM ev_recs r WHERE r.pid = p.pid) AS BIGINT) AS returned,
+         CAST((SELECT count(*) FROM ev_recs r JOIN hidden h ON h.pid = r.pid AND h.id = r.id WHERE r.pid = p.pid)
+              AS BIGINT) AS hits
+  FROM per_pid p
+)
+SELECT pid, seeds, held_out, returned, hits,
+       CASE WHEN returned > 0 THEN hits / returned ELSE CAST(0.0 AS DOUBLE) END AS precision_at_k,
+       hits / held_out AS recall_at_k
+FROM counts"""
+).replace("PROFILE_SUMS", ", ".join(f"sum(v.features[{i}])" for i in range(1, len(VECTOR_COLUMNS) + 1)))
+
 SQL_BY_JOB = {
+    "evaluate_playlist_continuation": CONTINUATION_SQL,
     "stream_recommendations": RECOMMEND_SQL,
     "ingest_playlist_dump_stream": PLAYLIST_TRACKS_SQL,
     "reject_malformed_requests": MALFORMED_REQUESTS_SQL,
