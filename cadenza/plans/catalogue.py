@@ -81,9 +81,11 @@ def build_track_features(playlist_tracks: DataFrame, audio: DataFrame) -> TrackF
 
 @dataclass
 class CatalogueOutput:
-    """Where one catalogue build wrote its tables."""
+    """Where one catalogue build wrote its tables, and the snapshot version
+    it committed (set by :func:`rebuild_catalogue`)."""
 
     root: str
+    version: str | None = None
 
     @property
     def playlist_store(self) -> str:
@@ -138,6 +140,6 @@ def rebuild_catalogue(
     )
     track_features = spark.read.parquet(out.track_features)
     write_table(cat_ops.project_song_info(track_features), out.song_info)
-    save_snapshot(cat_ops.assemble_vectors(track_features), features.stats_rows(), out.snapshot)
-    vectors, _ = load_snapshot(spark, out.snapshot)
+    out.version = save_snapshot(cat_ops.assemble_vectors(track_features), features.stats_rows(), out.snapshot)
+    vectors, _ = load_snapshot(spark, out.snapshot, out.version)
     return vectors

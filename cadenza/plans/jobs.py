@@ -60,7 +60,8 @@ def catalogue_for(spark: SparkSession, data_dir: str) -> cat_plan.CatalogueOutpu
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors, _ = load_snapshot(spark, catalogue_for(spark, data_dir).snapshot)
+    out = catalogue_for(spark, data_dir)
+    vectors, _ = load_snapshot(spark, out.snapshot, out.version)
     return vectors
 
 
