@@ -18,7 +18,6 @@ from cadenza.operators.replies import encode_recommend_replies
 from cadenza.operators.requests import PLACEHOLDER, clean_seed_lists, reject_malformed_requests
 from cadenza.operators.similarity import playlist_profiles, recommend_from_profiles
 from cadenza.schemas import RECOMMEND_REQUESTS
-from cadenza.session import materialize
 from cadenza.streaming.common import run_to_completion, stream_source, write_batch
 
 
@@ -69,9 +68,14 @@ def start_recommendation_stream(
         requests = batch.select(
             "request_id", "msg_offset", F.filter("elements", lambda s: s != F.lit(PLACEHOLDER)).alias("seeds")
         )
-        profiles = materialize(playlist_profiles(clean_seed_lists(requests), vectors))
-        recs = recommend_from_profiles(vectors, profiles, pool=pool, k=k)
-        write_batch(recs, f"{out_dir}/replies", batch_id)
+        # profiles are read by two branches of the plan; keep them for this
+        # micro-batch only (a lost block is recomputed from the replayable batch)
+        profiles = playlist_profiles(clean_seed_lists(requests), vectors).persist()
+        try:
+            recs = recommend_from_profiles(vectors, profiles, pool=pool, k=k)
+            write_batch(recs, f"{out_dir}/replies", batch_id)
+        finally:
+            profiles.unpersist()
         replies = spark.read.parquet(f"{out_dir}/replies/batch_id={batch_id}")
         write_batch(encode_recommend_replies(replies, requests), f"{out_dir}/messages", batch_id)
 
