@@ -12,6 +12,8 @@ Subpackages:
 * ``operators`` -- DataFrame-in, DataFrame-out building blocks.
 * ``plans``     -- end-to-end jobs over a folder of tables.
 * ``streaming`` -- the same jobs as restartable Structured Streaming queries.
+
+``python -m cadenza JOB DATA_DIR OUTPUT`` runs one job from a shell.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

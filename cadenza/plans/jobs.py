@@ -8,7 +8,11 @@ each run in a fresh sub-folder.
 
 Serving jobs read the catalogue from a vector snapshot. The snapshot is built
 once per data folder and session by :func:`catalogue_for` and reused, the way
-serving loads one snapshot and answers many requests with it.
+serving loads one snapshot and answers many requests with it. Serving jobs
+also write their side reports (undecodable messages, unknown seeds, invalid
+patterns) into their run folder.
+
+Every job here can be run from a shell: ``python -m cadenza JOB DATA_DIR OUTPUT``.
 """
 
 from __future__ import annotations
