@@ -86,3 +86,13 @@ def test_command_line_runs_a_job(spark, sf_dir, scratch):
 
     main(["decode_requests", sf_dir, f"{scratch}/decoded"])
     assert spark.read.parquet(f"{scratch}/decoded").count() == jobs.decode_requests(spark, sf_dir).count()
+
+
+def test_partition_sizing_scales_with_input():
+    from cadenza.session import sized_conf
+
+    small = sized_conf(10 * 1024**2, executor_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    large = sized_conf(100 * 1024**4, executor_cores=8000)
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert large["spark.sql.files.maxPartitionBytes"] == str(128 * 1024**2)
