@@ -149,17 +149,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A document that only repeats others keeps an empty text; a null text stays
     null. See :func:`repeated_lines` for what repeats.
     """
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("gone_from_id"), F.col("doc_hash").alias("gone_from_hash")).agg(
-        F.collect_set("line_no").alias("gone_line_numbers")
-    )
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone_line_numbers", i))
-    return docs.join(
-        gone, F.col("doc_id").eqNullSafe(F.col("gone_from_id")) & (F.xxhash64("text") == F.col("gone_from_hash")), "left"
-    ).select(
-        *(
-            F.when(F.col("gone_line_numbers").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-            if name == "text"
-            else F.col(f"`{name}`")
-            for name in docs.columns
-        )
+    gone = repeated_lines(docs).groupBy("doc_id", "doc_hash").agg(F.collect_set("line_no").alias("numbers"))
+    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    kept = F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("numbers", i))
+    text = F.when(F.col("numbers").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    return packed.join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("doc_hash")), "left").select(
+        *(text if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns)
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import language_model, lines, near_duplicates, near_vectors, packing, token_counts, toxicity, warc
+from cadenza.llm import decontamination, language_model, lines, near_duplicates, near_vectors, packing, token_counts, toxicity, warc
 from cadenza.session import run_folder
 
 #: A document is toxic from this score on.
@@ -24,15 +24,24 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def _with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each row with its score; a third of the labels is held out of the fit, to measure it."""
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(_fold(3) != 1)))
+
+
 def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of every document; a third of the labels is held out of the fit."""
+    """The toxicity of every document, and whether its label was held out of the fit."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").where(_fold(3) != 1))
-    return toxicity.score_toxicity(docs, model).select(
-        "doc.doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return _with_toxicity(docs, _table(spark, data_dir, "labels")).select(
+        "doc.doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not toxic, with all their columns."""
+    return _with_toxicity(docs, labels).where(F.col("score") < TOXIC_FROM).select("doc.*")
+
+
 def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components among all embeddings with a cosine of at least 0.95."""
     return near_vectors.link_vectors(_table(spark, data_dir, "embeddings"), 0.95)
@@ -74,3 +83,9 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model scores of all documents; a seventh is held out of training."""
     return language_model.score_texts(_table(spark, data_dir, "documents"), _fold(7) == 2)
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, exactly or reworded."""
+    leaks = decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return leaks.drop("doc_hash")
