@@ -32,8 +32,8 @@ def _with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, and whether its label was held out of the fit."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return _with_toxicity(docs, _table(spark, data_dir, "labels")).select(
-        "doc.doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return _with_toxicity(docs, _table(spark, data_dir, "labels")).select("doc.*", "score").select(
+        "doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
 
 
