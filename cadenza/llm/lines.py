@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.storage import written
+from cadenza.llm.storage import marked, written
 
 #: Lines of fewer words repeat only when they are equal.
 LEAST_WORDS = 8
@@ -24,15 +24,15 @@ def _line_key(line: Column) -> list[Column]:
 
 def _half_keys(line: Column, words: Column) -> Column:
     """What two lines within one word of each other surely share: the first or
-    last half of the words of the shorter one."""
+    last half of the words of the shorter one. They only preselect, so 32 bits do."""
     halves = []
     for of_shorter in (words, words - 1):
         half = F.floor((of_shorter - 1) / 2).cast("int")
         halves += [
-            F.xxhash64(F.lit(0), of_shorter, F.call_function("substring_index", line, F.lit(" "), half)),
-            F.xxhash64(F.lit(1), of_shorter, F.call_function("substring_index", line, F.lit(" "), -half)),
+            F.hash(F.lit(0), of_shorter, F.call_function("substring_index", line, F.lit(" "), half)),
+            F.hash(F.lit(1), of_shorter, F.call_function("substring_index", line, F.lit(" "), -half)),
         ]
-    return F.when(words >= LEAST_WORDS, F.array(*halves)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(words >= LEAST_WORDS, F.array(*halves))
 
 
 def _within_one_word(a: Column, b: Column) -> Column:
@@ -60,87 +60,86 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .where("trim(line) <> ''")
         .withColumn("words", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
     )
-    place = F.struct("doc_id", "doc_hash", "line_no")
-    places = written(
-        lines.select(*_line_key(F.col("line")), "words", _half_keys(F.col("line"), F.col("words")).alias("halves"), place.alias("place")),
-        "line-places",
-    )
-    halves = [F.get("halves", F.lit(i)).alias(f"h{i}") for i in range(4)]
+    halves = _half_keys(F.col("line"), F.col("words"))
+    places = written(lines.select(*_line_key(F.col("line")), "doc_id", "doc_hash", "line_no", halves.alias("halves")), "line-places")
+    # Numbered in the order of their first places, so the smallest number is the earliest line.
     distinct = written(
-        places.select("k1", "k2", "words", *halves, "place")
-        .groupBy("k1", "k2", "words", "h0", "h1", "h2", "h3")
-        .agg(F.min("place").alias("first")),
+        places.select("k1", "k2", *(F.get("halves", F.lit(i)).alias(f"h{i}") for i in range(4)), F.struct("doc_id", "doc_hash", "line_no").alias("place"))
+        .groupBy("k1", "k2", "h0", "h1", "h2", "h3")
+        .agg(F.min("place").alias("first"))
+        .orderBy("first")
+        .withColumn("line", F.monotonically_increasing_id()),
         "distinct-lines",
     )
-    half = distinct.select("k1", "k2", "first", F.explode(F.array_distinct(F.array("h0", "h1", "h2", "h3"))).alias("half")).where("half is not null")
+    half = distinct.where("h0 is not null").select("line", F.explode(F.array_distinct(F.array("h0", "h1", "h2", "h3"))).alias("half"))
     shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    paired = half.join(shared, "half").select("k1", "k2", "first").distinct()
+    paired = half.join(shared, "half").select("line").distinct()
 
-    by_document = paired.groupBy(F.col("first.doc_id").alias("id"), F.col("first.doc_hash").alias("hash")).agg(
-        F.collect_list(F.struct(F.col("first.line_no").alias("line_no"), "k1", "k2")).alias("wanted")
+    wanted = (
+        distinct.join(paired, "line")
+        .groupBy(F.col("first.doc_id").alias("id"), F.col("first.doc_hash").alias("hash"))
+        .agg(F.collect_list(F.struct(F.col("first.line_no").alias("line_no"), "line")).alias("wanted"))
     )
+    paired_texts = marked(texts, F.col("doc_hash"), wanted.select("hash")).where("may_match")
     near = written(
-        texts.join(by_document, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("doc_hash") == F.col("hash")))
-        .dropDuplicates(["doc_id", "doc_hash"])
-        .select("doc_id", "doc_hash", F.split("text", "\n").alias("all_lines"), F.explode("wanted").alias("w"))
-        .select("w.k1", "w.k2", F.struct("doc_id", "doc_hash", "w.line_no").alias("place"), F.split(F.get("all_lines", F.col("w.line_no")), " ").alias("line_words")),
+        paired_texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("doc_hash") == F.col("hash")))
+        .select(F.split("text", "\n").alias("all_lines"), F.explode("wanted").alias("w"))
+        .select("w.line", F.get("all_lines", F.col("w.line_no")).alias("text"))
+        .distinct()
+        .select("line", F.split("text", " ").alias("line_words")),
         "paired-lines",
     )
-    keeper = _earlier_neighbours(near)
-    gone = distinct.join(keeper, ["k1", "k2"], "left").select("k1", "k2", "first", F.col("keeper").isNotNull().alias("near"))
+    gone = distinct.join(_with_earlier_neighbour(near), "line", "left").select("k1", "k2", "first", F.coalesce("near", F.lit(False)).alias("near"))
+    place = F.struct("doc_id", "doc_hash", "line_no")
     return (
-        places.select("k1", "k2", "place")
+        places.select("k1", "k2", "doc_id", "doc_hash", "line_no")
         .join(gone, ["k1", "k2"])
-        .where(F.col("near") | ~F.col("place").eqNullSafe(F.col("first")))
-        .select("place.*")
-        .distinct()
+        .where(F.col("near") | ~place.eqNullSafe(F.col("first")))
+        .select("doc_id", "doc_hash", "line_no")
     )
 
 
-def _earlier_neighbours(near: DataFrame) -> DataFrame:
-    """``(k1, k2, keeper)`` for lines with an earlier line within one word.
+def _with_earlier_neighbour(near: DataFrame) -> DataFrame:
+    """``(line, near)`` for the lines of ``near(line, line_words)`` with an earlier one within a word.
 
     Lines that share a key are not paired with each other: each meets only the
     earliest one of its key.
     """
-    line = Window.partitionBy("k1", "k2")
+    line = Window.partitionBy("line")
     so_far = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    size = F.size("line_words")
-    hashed = near.select("k1", "k2", "place", size.alias("n"), F.posexplode("line_words").alias("i", "word")).select(
-        "k1", "k2", "place", "n", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved")
+    hashed = near.select("line", F.size("line_words").alias("n"), F.posexplode("line_words").alias("i", "word")).select(
+        "line", "n", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved")
     )
     summed = hashed.select(
-        "k1", "k2", "place", "n", "i", "here",
+        "line", "n", "i", "here",
         F.bit_xor("here").over(line).alias("whole"),
         F.bit_xor("here").over(so_far).alias("up_to"),
         F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(so_far)).alias("after"),
     )
-    up_to_before = F.col("up_to").bitwiseXOR(F.col("here"))
-    variant = lambda kind, n, i, key, role: F.struct(
-        F.lit(kind).alias("kind"), n.cast("int").alias("n"), i.cast("int").alias("i"), key.alias("key"), F.lit(role).alias("role")
-    )
-    replaced = variant(0, F.col("n"), F.col("i"), F.col("whole").bitwiseXOR(F.col("here")), 0)
-    deleted = variant(1, F.col("n") - 1, F.lit(0), up_to_before.bitwiseXOR(F.col("after")), 1)
-    whole = variant(1, F.col("n"), F.lit(0), F.col("whole"), 0)
-    keys = written(
-        summed.select(
-            "k1", "k2", "place",
-            F.explode(F.when(F.col("i") == 0, F.array(replaced, deleted, whole)).otherwise(F.array(replaced, deleted))).alias("v"),
-        ).select("k1", "k2", "place", "v.*").distinct(),
-        "line-variants",
+    # Without word i: lines that only differ there agree on the first key, and a
+    # line that lacks the word has the second one as a whole.
+    replaced = F.struct(F.xxhash64("n", "i", F.col("whole").bitwiseXOR(F.col("here"))).alias("key"), F.lit(0).alias("role"))
+    shorter = F.col("up_to").bitwiseXOR(F.col("here")).bitwiseXOR(F.col("after"))
+    deleted = F.struct(F.xxhash64(F.col("n") - 1, shorter).alias("key"), F.lit(1).alias("role"))
+    whole = F.struct(F.xxhash64("n", "whole").alias("key"), F.lit(2).alias("role"))
+    variants = F.when(F.col("i") == 0, F.array(replaced, deleted, whole)).otherwise(F.array(replaced, deleted))
+    keys = written(summed.select("line", F.explode(variants).alias("v")).select("line", "v.key", "v.role"), "line-variants")
+    first_of = lambda role: F.min(F.when(F.col("role") == role, F.col("line")))
+    earliest = (
+        keys.groupBy("key")
+        .agg(F.min("line").alias("low"), F.max("line").alias("high"), *(first_of(r).alias(f"first{r}") for r in range(3)))
+        .where("low < high")
+        .drop("low", "high")
     )
-    key = ["kind", "n", "i", "key"]
-    earliest = keys.groupBy(*key, "role").agg(F.min("place").alias("keeper"), F.count("*").alias("rows"))
-    # A replaced word meets other lines without that word, a deleted one the line that lacks it.
-    partner = earliest.select(*key, F.when(F.col("kind") == 0, F.col("role")).otherwise(1 - F.col("role")).alias("role"), "keeper")
-    found = keys.join(partner, [*key, "role"]).where("keeper < place").select("k1", "k2", "place", "keeper").distinct()
-    words = near.select("place", "line_words")
-    checked = (
-        found.join(words, "place")
-        .join(words.select(F.col("place").alias("keeper"), F.col("line_words").alias("keeper_words")), "keeper")
+    keeper = F.when(F.col("role") == 0, F.col("first0")).when(F.col("role") == 1, F.col("first2")).otherwise(F.col("first1"))
+    found = keys.join(earliest, "key").select("line", keeper.alias("keeper")).where("keeper < line").distinct()
+    return (
+        found.join(near, "line")
+        .join(near.select(F.col("line").alias("keeper"), F.col("line_words").alias("keeper_words")), "keeper")
         .where(_within_one_word(F.col("line_words"), F.col("keeper_words")))
+        .select("line", F.lit(True).alias("near"))
+        .distinct()
     )
-    return checked.groupBy("k1", "k2").agg(F.min("keeper").alias("keeper"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -149,10 +148,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A document that only repeats others keeps an empty text; a null text stays
     null. See :func:`repeated_lines` for what repeats.
     """
-    gone = repeated_lines(docs).groupBy("doc_id", "doc_hash").agg(F.collect_set("line_no").alias("numbers"))
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    gone = written(repeated_lines(docs).groupBy("doc_id", "doc_hash").agg(F.collect_set("line_no").alias("numbers")), "repeated-lines")
+    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("hash"))
+    packed = marked(packed, F.col("hash"), gone.select(F.col("doc_hash").alias("hash")))
     kept = F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("numbers", i))
     text = F.when(F.col("numbers").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("text")
-    return packed.join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("doc_hash")), "left").select(
-        *(text if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns)
+    changed = packed.where("may_match").join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("doc_hash")), "left")
+    return changed.select(*(text if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns)).unionAll(
+        packed.where("not may_match").select("doc.*")
     )
