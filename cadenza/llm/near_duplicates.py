@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cadenza.llm.components import connected_components
-from cadenza.llm.storage import written
+from cadenza.llm.storage import marked, written
 from cadenza.llm.words import find_words, mixed, shingles, slices
 from cadenza.session import ship_package
 
@@ -208,7 +208,8 @@ def classify(docs: DataFrame) -> DataFrame:
         "candidate-pairs",
     )
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = written(signed.select(F.col("row_id").alias("node"), "doc.text").join(wanted, "node"), "candidate-texts")
+    likely = marked(signed.select(F.col("row_id").alias("node"), "doc.text"), F.xxhash64("node"), wanted.select(F.xxhash64("node").alias("hash")))
+    texts = written(likely.where("may_match").select("node", "text").join(wanted, "node"), "candidate-texts")
     links = written(
         _similar(
             pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
