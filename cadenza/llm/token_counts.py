@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.llm.storage import written
 from cadenza.llm.token_ids import token_ids, vocabulary_bytes
 from cadenza.session import ship_package
 
@@ -43,7 +44,7 @@ def length_report(lengths: DataFrame) -> DataFrame:
     An empty table gives no rows.
     """
     histogram = lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
-    histogram = histogram.withColumns({
+    histogram = written(histogram, "length-histogram").withColumns({
         "tokens": F.col("documents") * F.col("n_tokens"),
         "block": F.floor(F.col("n_tokens") / LENGTHS_A_BLOCK),
     })
