@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The id is the trailing run of word characters; (?U) makes \w Unicode-aware
-# (letters, digits and underscore of any script).
-_TRAILING_ID = r"(?U)(\w+)$"
+# The id is the run of letters and digits of any script and underscores at the
+# very end; a line end after it leaves no id.
+_TRAILING_ID = r"([\p{L}\p{Nd}_]+)\z"
 
 # Title tokens: maximal runs of letters, digits and apostrophes.
 _TOKEN = r"[\p{L}\p{Nd}']+"
