@@ -53,8 +53,13 @@ def recommend_with_details(
 
 
 def attach_song_info(results: DataFrame, song_info: DataFrame) -> DataFrame:
-    """Add title and artist to result rows by id; null when the id is missing."""
-    return results.join(song_info.select("id", "track_name", "artist_name"), "id", "left")
+    """Add title and artist to result rows by id; null when the id is missing.
+
+    Of several tracks with one id, the smallest title counts, then the smallest
+    artist, nulls first, so that every result stays one row.
+    """
+    one = song_info.groupBy("id").agg(F.min(F.struct("track_name", "artist_name")).alias("song"))
+    return results.join(one.select("id", "song.track_name", "song.artist_name"), "id", "left")
 
 
 def attach_cover_art(results: DataFrame, track_details: DataFrame) -> DataFrame:

@@ -270,7 +270,7 @@ QUALIFY rank <= 10"""
 COVER_ART_SQL = "SELECT id, album.images[-1].url AS img_url FROM track_details"
 
 EXTRACT_TRACK_ID_SQL = """
-SELECT track_uri, nullif(regexp_extract(track_uri, '([\\p{L}\\p{M}\\p{Nd}\\p{Pc}]+)$', 1), '') AS id
+SELECT track_uri, nullif(regexp_extract(track_uri, '([\\p{L}\\p{Nd}_]+)\\z', 1), '') AS id
 FROM (SELECT DISTINCT unnest(tracks).track_uri AS track_uri FROM playlists) WHERE track_uri IS NOT NULL
 """
 
@@ -278,7 +278,7 @@ INVALID_TRACK_URIS_SQL = (
     _with(PLAYLIST_TRACKS_CTES)
     + """
 SELECT pid, pos, track_uri FROM flat
-WHERE nullif(regexp_extract(track_uri, '([\\p{L}\\p{M}\\p{Nd}\\p{Pc}]+)$', 1), '') IS NULL"""
+WHERE nullif(regexp_extract(track_uri, '([\\p{L}\\p{Nd}_]+)\\z', 1), '') IS NULL"""
 )
 
 VALIDATE_PLAYLIST_COUNTS_SQL = """
@@ -351,7 +351,7 @@ PLAYLIST_RECOMMEND_SQL = (
     + """,
 pl_known AS (
   SELECT f.pid, v.id, v.features
-  FROM flat f JOIN vectors v ON v.id = nullif(regexp_extract(f.track_uri, '([\\p{L}\\p{M}\\p{Nd}\\p{Pc}]+)$', 1), '')
+  FROM flat f JOIN vectors v ON v.id = nullif(regexp_extract(f.track_uri, '([\\p{L}\\p{Nd}_]+)\\z', 1), '')
 ),
 pl_profiles AS (SELECT pid, [PROFILE_SUMS] AS profile, list(DISTINCT id) AS seed_ids FROM pl_known GROUP BY pid),
 pl_scored AS (
@@ -381,7 +381,10 @@ covers AS (SELECT id, album.images[-1].url AS img_url FROM track_details),
 items AS (
   SELECT r.request_id, r.rank, r.id, t.track_name, t.artist_name,
          'https://tracks.example.invalid/track/' || r.id AS url, c.img_url
-  FROM recs r LEFT JOIN track_features t ON t.id = r.id LEFT JOIN covers c ON c.id = r.id
+  FROM recs r LEFT JOIN (
+    SELECT id, track_name, artist_name FROM track_features
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY track_name NULLS FIRST, artist_name NULLS FIRST) = 1
+  ) t ON t.id = r.id LEFT JOIN covers c ON c.id = r.id
 ),
 details AS (
   SELECT d.request_id,
@@ -444,7 +447,7 @@ CONTINUATION_SQL = (
     + """,
 known AS (
   SELECT pid, pos, id FROM (
-    SELECT f.pid, f.pos, nullif(regexp_extract(f.track_uri, '([\\p{L}\\p{M}\\p{Nd}\\p{Pc}]+)$', 1), '') AS id
+    SELECT f.pid, f.pos, nullif(regexp_extract(f.track_uri, '([\\p{L}\\p{Nd}_]+)\\z', 1), '') AS id
     FROM flat f)
   WHERE id IN (SELECT id FROM vectors)
 ),
