@@ -13,9 +13,17 @@ def decode_first_entry(body: Column | str) -> Column:
     keeps the JSON type of the first value). It is null when the body is null,
     not JSON, truncated, not an object, or an empty object. Keys keep their
     text order, so "first" means first in the text.
+
+    Spark's parser stops after the first value and ignores what follows. So the
+    body must also hold exactly one value as an array's element, and one as an
+    object's field: no text after the object passes both.
     """
     body = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(body, "map<string,variant>")
+    strict = {"allowSingleQuotes": "false"}
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<variant>", strict)
+    field = F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), "struct<b variant>", strict)
+    whole = (F.size(element) == 1) & field["b"].isNotNull()
+    parsed = F.when(whole, F.from_json(body, "map<string,variant>", strict))
     return F.try_element_at(F.map_entries(parsed), F.lit(1))
 
 
