@@ -424,12 +424,17 @@ def encode_search_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- streaming
 
 
+def _stream_path(data_dir: str, table: str) -> str:
+    """A pattern that matches just this table. A stream takes a plain path only if
+    it is a folder, a pattern also if the table is a single file."""
+    return f"{data_dir}/{table}.parque[t]"
+
+
 def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the request log as a message stream against the pinned snapshot."""
     run = run_folder(spark, "stream_recommendations")
     return rec_stream.serve_stream_to_completion(
-        spark, data_dir, _vectors(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
-        file_glob="recommend_requests.parquet",
+        spark, _stream_path(data_dir, "recommend_requests"), _vectors(spark, data_dir), f"{run}/out", f"{run}/checkpoint"
     )
 
 
@@ -437,8 +442,7 @@ def stream_search_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the search log as a stream of queries against one song_info snapshot."""
     run = run_folder(spark, "stream_search_songs")
     return search_stream.search_stream_to_completion(
-        spark, data_dir, _song_info(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
-        file_glob="search_requests.parquet",
+        spark, _stream_path(data_dir, "search_requests"), _song_info(spark, data_dir), f"{run}/out", f"{run}/checkpoint"
     )
 
 
@@ -447,7 +451,7 @@ def ingest_playlist_dump_stream(spark: SparkSession, data_dir: str) -> DataFrame
     run = run_folder(spark, "ingest_playlists")
     lexicon = _tables(spark, data_dir, "sentiment_lexicon")
     return playlist_stream.ingest_to_completion(
-        spark, data_dir, lexicon, f"{run}/out", f"{run}/checkpoint", file_glob="playlists.parquet"
+        spark, _stream_path(data_dir, "playlists"), lexicon, f"{run}/out", f"{run}/checkpoint"
     )
 
 
@@ -458,6 +462,6 @@ def stream_feature_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     mirror = _tables(spark, data_dir, "audio_features")
     known = spark.createDataFrame([], "id string")
     return harvest_stream.harvest_to_completion(
-        spark, data_dir, known, lambda batches: harvest_ops.lookup_from_table(batches, mirror),
-        f"{run}/out", f"{run}/checkpoint", file_glob="playlists.parquet",
+        spark, _stream_path(data_dir, "playlists"), known, lambda batches: harvest_ops.lookup_from_table(batches, mirror),
+        f"{run}/out", f"{run}/checkpoint",
     )

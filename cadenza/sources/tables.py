@@ -74,3 +74,16 @@ def read_playlist_json(spark: SparkSession, path: str) -> DataFrame:
         F.inline("playlists"),
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("slice_file"),
     ).select(*PLAYLISTS.fieldNames())
+
+
+def damaged_playlist_files(spark: SparkSession, path: str) -> DataFrame:
+    """``slice_file`` of each dump file that is cut short or not JSON.
+
+    :func:`read_playlist_json` gets no playlist, or only the first ones, from
+    such a file; export it again and read it anew.
+    """
+    schema = T.StructType([*PLAYLIST_FILE.fields, T.StructField("damaged", T.StringType())])
+    files = spark.read.schema(schema).option("multiLine", True).option("columnNameOfCorruptRecord", "damaged").json(path)
+    return files.where(F.col("damaged").isNotNull() | F.col("playlists").isNull()).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("slice_file")
+    ).distinct()
