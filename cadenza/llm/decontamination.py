@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cadenza.llm.storage import written
+from cadenza.llm.storage import prepare, written
 from cadenza.llm.words import find_words, slices
-from cadenza.session import ship_package
 
 #: Words of a window and between the starts of two windows.
 WINDOW, STRIDE = 32, 8
@@ -268,7 +267,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     in order. Null and empty texts and items hold nothing and are found nowhere.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     items = written(benchmark_items(benchmark).withColumn("at", F.monotonically_increasing_id()), "benchmark-passages")
     wanted = np.zeros(FEATURES, bool)
     used = items.select(F.explode("words").alias("word")).select(F.col("word").bitwiseAND(F.lit(FEATURES - 1)).alias("feature")).distinct()

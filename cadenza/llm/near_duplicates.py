@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cadenza.llm.components import connected_components
-from cadenza.llm.storage import marked, written
+from cadenza.llm.storage import marked, prepare, written
 from cadenza.llm.words import find_words, mixed, shingles, slices
-from cadenza.session import ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -87,7 +86,7 @@ def _sign(docs: DataFrame) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j in slices(batch.column(1).field(column), 1 << 21):
+            for i, j in slices(batch.column(1).field(column)):
                 part, texts = batch.slice(i, j - i), batch.column(1).field(column).slice(i, j - i)
                 hashes, at = shingles(find_words(texts), SHINGLE_WORDS)
                 text, shingle, weight = _weighted(hashes, at)
@@ -116,7 +115,7 @@ def _similar(pairs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j in slices(batch.column(2), 1 << 21):
+            for i, j in slices(batch.column(2)):
                 part, sides = batch.slice(i, j - i), []
                 for k in (2, 3):
                     text, shingle, weight = _weighted(*shingles(find_words(part.column(k)), SHINGLE_WORDS))
@@ -188,7 +187,7 @@ def classify(docs: DataFrame) -> DataFrame:
     punctuation. Texts without words, null and empty ones included, are copies
     when they are equal.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     signed = written(_sign(docs), "signed-documents")
     distinct = signed.groupBy("k1", "k2").agg(F.min("row_id").alias("node"))
     members = written(signed.select("row_id", "doc.doc_id", "k1", "k2").join(distinct, ["k1", "k2"]).drop("k1", "k2"), "members")

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cadenza.llm.storage import written
+from cadenza.llm.storage import prepare, written
 from cadenza.llm.token_ids import token_ids, vocabulary_bytes
-from cadenza.session import ship_package
 
 END_OF_DOCUMENT = 2
 #: Ranks below this many fit in a search key beside the length.
@@ -94,7 +93,7 @@ def cut_pieces(docs: DataFrame, capacity: int = 1024, vocabulary_path: str | Non
     piece of one token. Of a longer document the first piece may be shorter, the
     others are full.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     vocabulary = vocabulary_bytes(vocabulary_path)
     docs = docs.select("doc_id", "text")
     longs = ("start", "length", "ids_crc32", "task", "task_rank")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cadenza.session import ship_package
+from cadenza.llm.storage import prepare
 
 #: Sixteen or more key characters with a digit or a capital after the first one.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-][a-z+/_-]*[A-Z0-9])[A-Za-z0-9+/_-]{16,}")
@@ -41,7 +41,7 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     ``start`` counts characters; ``before`` and ``after`` are the text around
     it; ``path`` comes from the column of that name. Null texts hold none.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.select("doc_id", (F.col(path).cast("string") if path else F.lit(None).cast("string")).alias("path"), "text")
     schema = StructType([*docs.schema.fields[:2], *StructType.fromDDL(FIELDS)])
 
@@ -118,7 +118,7 @@ def fit_secrets(findings: DataFrame) -> SecretModel:
     the findings make the dictionary and the usual order of letters. Findings
     without a label or a candidate are left out; at least one must remain.
     """
-    ship_package(findings.sparkSession)
+    prepare(findings.sparkSession)
     findings = findings.where("is_secret is not null and candidate <> ''")
     share = FIT_FINDINGS / max(findings.count(), 1)
     findings = findings.where(F.pmod(F.xxhash64("candidate", "before"), F.lit(1 << 20)) < share * (1 << 20))

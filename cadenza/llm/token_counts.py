@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.storage import written
+from cadenza.llm.storage import prepare, written
 from cadenza.llm.token_ids import token_ids, vocabulary_bytes
-from cadenza.session import ship_package
 
 #: Lengths that one task sums up.
 LENGTHS_A_BLOCK = 4096
@@ -22,7 +21,7 @@ LENGTHS_A_BLOCK = 4096
 
 def encoded_lengths(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """``n_tokens`` of each whole ``text``; a null or empty text has none."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     vocabulary = vocabulary_bytes(vocabulary_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

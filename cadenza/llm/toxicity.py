@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from cadenza.llm.storage import written
+from cadenza.llm.storage import prepare, written
 from cadenza.llm.words import find_words, mixed, slices
-from cadenza.session import ship_package
 
 #: Terms that can stand for each other; each is swapped for the next of its row.
 IDENTITY_TERMS = (
@@ -167,7 +166,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     none; of differing labels of one id, toxic holds. Without documents of both
     classes the score is the same for all texts.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {int(r["toxic"]): r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not counts.get(0) or not counts.get(1):
@@ -221,7 +220,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Every text is read whole; a null or empty one gets the model's base score.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     packed = docs.select(F.struct("*").alias("doc"))
     schema = StructType([*packed.schema.fields, StructField("score", DoubleType())])
     text = docs.columns.index("text")

@@ -108,7 +108,7 @@ def shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return mixed(out), at
 
 
-def slices(column: pa.Array, most_bytes: int = 4 << 20) -> list[tuple[int, int]]:
+def slices(column: pa.Array, most_bytes: int = 1 << 20) -> list[tuple[int, int]]:
     """Row ranges of at most ``most_bytes`` of text, one row at least."""
     _, at = text_bytes(column)
     out, i = [], 0
