@@ -24,6 +24,8 @@ from cadenza.llm.words import find_words, slices
 WINDOW, STRIDE = 32, 8
 #: Benchmark items are read in passages of at most this many words, so many at a time.
 PASSAGE, PASSAGES_AT_ONCE = 64, 256
+#: Windows that one task turns into latent vectors at a time.
+WINDOWS_AT_ONCE = 256
 RANK, OVERSAMPLED = 256, 16
 #: Words fall into this many features; their weights are one array.
 FEATURES = 1 << 18
@@ -165,11 +167,11 @@ def _window_rows(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray],
     begin, norm = batch.column("begin").to_numpy(), batch.column("norm").to_numpy()
     lists = batch.column("words")
     at, words = lists.offsets.to_numpy(), lists.values.to_numpy()
-    for low in range(0, len(batch), 1024):
-        places = range(low, min(low + 1024, len(batch)))
+    for low in range(0, len(batch), WINDOWS_AT_ONCE):
+        places = range(low, min(low + WINDOWS_AT_ONCE, len(batch)))
         around = [words[at[i] : at[i + 1]] for i in places]
         own = [x[begin[i] : begin[i] + WINDOW] for i, x in zip(places, around, strict=True)]
-        yield low, around, own, norm[low : low + 1024]
+        yield low, around, own, norm[low : low + WINDOWS_AT_ONCE]
 
 
 def latent_space(windows: DataFrame, items: Rows, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -108,12 +108,17 @@ def shingles(words: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return mixed(out), at
 
 
-def slices(column: pa.Array, most_bytes: int = 1 << 20) -> list[tuple[int, int]]:
-    """Row ranges of at most ``most_bytes`` of text, one row at least."""
+def slices(column: pa.Array, most_bytes: int = 1 << 20, most_rows: int = 1024) -> list[tuple[int, int]]:
+    """Row ranges of at most ``most_bytes`` of text and ``most_rows``, one row at least.
+
+    Many steps need memory per text besides that per byte, so very short texts
+    count by their number.
+    """
     _, at = text_bytes(column)
     out, i = [], 0
     while i < len(column):
         j = max(i + 1, int(np.searchsorted(at, at[i] + most_bytes, "right")) - 1)
+        j = min(j, i + most_rows)
         out.append((i, j))
         i = j
     return out
