@@ -1,54 +1,31 @@
 """Ingesting the playlist dump as a stream of slice files.
 
-Which version of a playlist is current is kept in the streaming state
-store: the stream is grouped by ``pid`` and a stateful function remembers
-each pid's newest ``modified_at``, letting through only versions newer than
-every one seen before (older or equal versions change nothing). Each
-micro-batch therefore looks up only its own pids, and the state is
-checkpointed with the query.
+Each micro-batch adds to two logs, in a partition of its own that a repeated
+micro-batch replaces:
 
-The entry table is an append-only log of accepted versions:
+* ``playlists/batch_id=<n>``: the newest version of each playlist in it;
+* ``entries/batch_id=<n>``: the entries, with sentiment, of those versions.
 
-* ``versions/batch_id=<n>``: ``(pid, modified_at)`` of every version a
-  micro-batch accepted;
-* ``entries/batch_id=<n>``: the entries (with sentiment) of those versions.
-
-The current entry table is the log's newest version per pid, so a later
-version replaces all entries of an earlier one without rewriting them.
+The current entry table is read from the logs: of all versions of a playlist
+the newest counts, and of equal ones the first that came. A later version so
+replaces all entries of an earlier one without rewriting them, and no
+micro-batch reads what earlier ones wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cadenza.operators.playlists import current_playlists
 from cadenza.plans.catalogue import entries_with_sentiment
 from cadenza.schemas import PLAYLIST_TRACKS_COLUMNS, PLAYLISTS
-from cadenza.streaming.common import playlist_json_source, run_to_completion, stream_source, write_batch
+from cadenza.streaming.common import batch_path, playlist_json_source, run_to_completion, stream_source, write_batch
 
 FILES_PER_BATCH = 10
 _VERSIONS_SCHEMA = "pid bigint, modified_at bigint, batch_id long"
 
 
-def _newer_versions(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit this micro-batch's newest version of one pid if it beats the state."""
-    newest = None
-    for frame in frames:
-        best = frame.loc[frame["modified_at"].idxmax()]
-        if newest is None or best["modified_at"] > newest["modified_at"]:
-            newest = best
-    if newest is None:
-        return
-    known = state.get[0] if state.exists else None
-    if known is None or newest["modified_at"] > known:
-        state.update((int(newest["modified_at"]),))
-        yield pd.DataFrame([newest.to_dict()])
-
-
 def start_playlist_ingest(
     spark: SparkSession,
     source: str,
@@ -69,28 +46,25 @@ def start_playlist_ingest(
         dump = playlist_json_source(spark, source, files_per_batch)
     else:
         dump = stream_source(spark, source, PLAYLISTS, files_per_batch, file_glob)
-    accepted = dump.groupBy("pid").applyInPandasWithState(
-        _newer_versions, PLAYLISTS, "known_at long", "append", GroupStateTimeout.NoTimeout
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("pid", "modified_at"), f"{out_dir}/versions", batch_id)
-        versions = spark.read.parquet(f"{out_dir}/versions/batch_id={batch_id}")
-        entries = entries_with_sentiment(batch, lexicon).join(versions, "pid")
-        write_batch(entries, f"{out_dir}/entries", batch_id)
+        write_batch(current_playlists(batch), f"{out_dir}/playlists", batch_id)
+        newest = spark.read.schema(PLAYLISTS).parquet(batch_path(f"{out_dir}/playlists", batch_id))
+        write_batch(entries_with_sentiment(newest, lexicon), f"{out_dir}/entries", batch_id)
 
-    writer = accepted.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = dump.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def current_entries(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The entry table: entries of each pid's newest accepted version."""
-    versions = spark.read.schema(_VERSIONS_SCHEMA).parquet(f"{out_dir}/versions")
-    newest = versions.groupBy("pid").agg(F.max("modified_at").alias("modified_at"))
+    """The entry table: entries of each playlist's newest version."""
+    versions = spark.read.schema(_VERSIONS_SCHEMA).parquet(f"{out_dir}/playlists")
+    newest = versions.groupBy("pid").agg(F.max(F.struct("modified_at", (-F.col("batch_id")).alias("earliest"))).alias("v"))
+    newest = newest.select("pid", (-F.col("v.earliest")).alias("batch_id"))
     entries = spark.read.parquet(f"{out_dir}/entries")
-    return entries.join(newest, ["pid", "modified_at"], "left_semi").select(*PLAYLIST_TRACKS_COLUMNS)
+    return entries.join(newest, ["pid", "batch_id"], "left_semi").select(*PLAYLIST_TRACKS_COLUMNS)
 
 
 def ingest_to_completion(spark: SparkSession, source: str, lexicon: DataFrame, out_dir: str, checkpoint: str,

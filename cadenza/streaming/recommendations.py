@@ -1,24 +1,39 @@
 """Serving recommendation requests from a message stream.
 
 Messages are decoded as in the batch job; undecodable ones go to a rejects
-output. A request id is answered once: its first delivery passes the
-streaming de-duplication (kept in the checkpointed state store), later
-redeliveries are dropped. Every micro-batch scores against the same pinned
+output. A request id is answered once, for its earliest delivery: the
+checkpointed state store remembers the ids that were let through, and of
+several deliveries in one micro-batch the one with the smallest offset
+counts. Every micro-batch scores against the same pinned
 vector snapshot and writes, per request id, its ranked rows and one encoded
 reply message (an empty list when nothing is recommended).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cadenza.functions.messages import decode_first_entry, string_elements
 from cadenza.operators.replies import encode_recommend_replies
 from cadenza.operators.requests import PLACEHOLDER, clean_seed_lists, reject_malformed_requests
 from cadenza.operators.similarity import playlist_profiles, recommend_from_profiles
 from cadenza.schemas import RECOMMEND_REQUESTS
-from cadenza.streaming.common import run_to_completion, stream_source, write_batch
+from cadenza.streaming.common import batch_path, run_to_completion, stream_source, write_batch
+
+_REQUESTS = "request_id string, msg_offset long, elements array<string>"
+
+
+def _earliest_delivery(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Let the earliest delivery of one request id through, once."""
+    earliest = pd.concat([f.nsmallest(1, "msg_offset") for f in frames]).nsmallest(1, "msg_offset")
+    if not state.exists:
+        state.update((True,))
+        yield earliest
 
 
 def _decode_stream(messages: DataFrame) -> DataFrame:
@@ -43,29 +58,29 @@ def start_recommendation_stream(
     k: int = 10,
     available_now: bool = True,
     file_glob: str | None = None,
-    redelivery_horizon: str | None = None,
 ):
     """Start the serving query; returns the ``StreamingQuery``.
 
-    By default every request id ever answered is remembered, so a
-    redelivery is dropped however late it comes. ``redelivery_horizon``
-    (for example ``"7 days"``) bounds that state instead: ids are forgotten
-    once the arrival-time watermark passes them by the horizon, and a
-    redelivery arriving later than that would be answered again.
+    Every request id ever answered is remembered, so a redelivery is dropped
+    however late it comes.
 
-    Writes ``replies`` (request_id, rank, id, sim), ``messages``
+    Writes ``requests`` (request_id, msg_offset, elements), ``replies`` (request_id, rank, id, sim), ``messages``
     (request_id, value) and ``rejects`` under ``out_dir``, one partition per
     micro-batch.
     """
     decoded = _decode_stream(stream_source(spark, source, RECOMMEND_REQUESTS, max_files_per_trigger, file_glob))
     valid = decoded.where(F.col("request_id").isNotNull() & F.col("elements").isNotNull())
-    if redelivery_horizon:
-        firsts = valid.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        firsts = valid.dropDuplicates(["request_id"])
+    firsts = (
+        valid.select("request_id", "msg_offset", "elements")
+        .groupBy("request_id")
+        .applyInPandasWithState(_earliest_delivery, _REQUESTS, "answered boolean", "append", GroupStateTimeout.NoTimeout)
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        requests = batch.select(
+        # Written once, and read by the outer session, whose adaptive execution
+        # splits popular seeds; a stateful micro-batch runs without it.
+        write_batch(batch, f"{out_dir}/requests", batch_id)
+        requests = spark.read.schema(_REQUESTS).parquet(batch_path(f"{out_dir}/requests", batch_id)).select(
             "request_id", "msg_offset", F.filter("elements", lambda s: s != F.lit(PLACEHOLDER)).alias("seeds")
         )
         # profiles are read by two branches of the plan; keep them for this

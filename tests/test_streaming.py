@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cadenza.plans import jobs
 from cadenza.plans.catalogue import build_playlist_tracks
+from cadenza.schemas import VECTOR_WIDTH
 from cadenza.sources.tables import read_tables
 from cadenza.streaming import playlists as playlist_stream
 from cadenza.streaming import recommendations as rec_stream
@@ -114,16 +115,23 @@ def test_playlist_ingest_from_json_dump_files(spark, sf_dir, scratch):
     assert _rows(playlist_stream.current_entries(spark, out)) == _rows(expected)
 
 
-def test_recommendation_stream_with_bounded_dedup_state(spark, sf_dir, scratch):
-    messages = pq.read_table(f"{sf_dir}/recommend_requests.parquet")
-    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    _write_parts(messages, src, _split_by(messages, "msg_offset", 2))
-    vectors = jobs.export_track_vectors(spark, sf_dir)
-    run_to_completion(
-        rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt, max_files_per_trigger=1,
-                                               redelivery_horizon="3650 days")
+def test_earliest_delivery_of_a_micro_batch_is_answered(spark, scratch):
+    places = {"a": (1.0, 0.0), "b": (0.0, 1.0), "near_a": (1.0, 0.1), "near_b": (0.1, 1.0)}
+    vectors = spark.createDataFrame(
+        [(i, [x, y] + [0.0] * (VECTOR_WIDTH - 2)) for i, (x, y) in places.items()], "id string, features array<double>"
     )
-    assert _rows(rec_stream.read_replies(spark, out)) == _rows(jobs.recommend(spark, sf_dir))
+    # made-up deliveries of one request, the later one stored first
+    later, earlier = (5, '{"r": ["b"]}'), (3, '{"r": ["a"]}')
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def deliver(*messages):
+        rows = spark.createDataFrame(list(messages), "msg_offset long, body string")
+        rows.withColumn("received_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(src)
+        run_to_completion(rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt))
+        return [r.id for r in rec_stream.read_replies(spark, out).where("rank = 1").collect()]
+
+    assert deliver(later, earlier) == ["near_a"]
+    assert deliver((9, later[1])) == ["near_a"]
 
 
 def test_older_versions_arriving_later_change_nothing(spark, scratch):
@@ -161,6 +169,8 @@ def test_older_versions_arriving_later_change_nothing(spark, scratch):
     assert titles_now() == ["b", "love me"]
     add(2, playlist(7, ["c"]))
     assert titles_now() == ["c"]
+    add(3, playlist(7, ["c"]))
+    assert titles_now() == ["c"]
 
 
 def test_feature_harvest_stream_fetches_each_id_once(spark, sf_dir, scratch):
