@@ -20,12 +20,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.joins import broadcast_if_bounded
 from cadenza.operators.similarity import score_candidates
+from cadenza.session import materialize
 
 PROBE_FACTOR = 2.0  # each profile probes at least PROBE_FACTOR * sqrt(lists) lists
 MIN_CANDIDATES = 128  # probe further lists until they hold this many tracks
-MAX_LISTS = 100_000
 
 
 @dataclass
@@ -46,7 +45,7 @@ def _unit(features: F.Column) -> F.Column:
 def build_ivf_index(vectors: DataFrame, n_lists: int | None = None, seed: int = 7, max_iter: int = 10) -> IvfIndex:
     """Cluster the catalogue into lists; only the centroids reach the driver."""
     n_tracks = vectors.count()
-    n_lists = min(MAX_LISTS, n_lists or max(1, round(math.sqrt(n_tracks))))
+    n_lists = n_lists or max(1, round(math.sqrt(n_tracks)))
     unit = vectors.select("id", "features", array_to_vector(_unit(F.col("features"))).alias("v"))
     model = KMeans(
         k=n_lists, seed=seed, maxIter=max_iter, initMode="random", featuresCol="v", predictionCol="list_id"
@@ -89,19 +88,31 @@ def probe_lists(
     """``(key, list_id)`` for the lists each profile probes: the nearest
     ``probe_factor * sqrt(lists)``, and more until they hold ``min_candidates``
     tracks. With about sqrt(tracks) lists, a profile scans a share of the
-    catalogue that shrinks like tracks^-1/4."""
+    catalogue that shrinks like tracks^-1/4. Only the nearest few lists are
+    ranked at first; profiles that need more of them have all lists ranked."""
     n_probe = min(index.n_lists, max(1, math.ceil(probe_factor * math.sqrt(index.n_lists))))
     reach = min(index.n_lists, max(4 * n_probe, n_probe + 8))
-    near = score_candidates(index.centroids, profiles.select(key, "profile"), key, pool=reach)
     w = Window.partitionBy(key).orderBy(F.round("sim", 9).desc(), F.col("list_id").asc())
-    sizes = broadcast_if_bounded(index.sizes, MAX_LISTS)
-    ranked = (
-        near.select(key, F.col("id").cast("int").alias("list_id"), "sim")
-        .join(sizes, "list_id")
-        .withColumn("r", F.row_number().over(w))
-        .withColumn("before", F.coalesce(F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    )
-    return ranked.where((F.col("r") <= n_probe) | (F.col("before") < min_candidates)).select(key, "list_id")
+
+    def ranked(some: DataFrame, pool: int | None) -> DataFrame:
+        near = score_candidates(index.centroids, some.select(key, "profile"), key, pool=pool)
+        return (
+            near.select(key, F.col("id").cast("int").alias("list_id"), "sim")
+            .join(index.sizes, "list_id")
+            .withColumn("r", F.row_number().over(w))
+            .withColumn("before", F.coalesce(F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .where((F.col("r") <= n_probe) | (F.col("before") < min_candidates))
+            .select(key, "list_id", "size")
+        )
+
+    probes = ranked(profiles, reach)
+    if reach < index.n_lists:
+        probes = materialize(probes)
+        short = probes.groupBy(key).agg(F.sum("size").alias("held")).where(F.col("held") < min_candidates).select(key)
+        if not short.isEmpty():
+            further = ranked(profiles.join(short, key, "left_semi"), None)
+            probes = probes.join(short, key, "left_anti").unionByName(further)
+    return probes.select(key, "list_id")
 
 
 def approx_candidates(

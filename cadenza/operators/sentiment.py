@@ -43,6 +43,7 @@ def score_titles(
     pairs = F.transform(
         tokens,
         lambda tok, i: F.struct(
+            i.alias("place"),
             tok.alias("token"),
             F.when(i > 0, F.element_at(tokens, i)).isin(NEGATIONS).alias("negated"),
         ),
@@ -52,19 +53,24 @@ def score_titles(
     )
     hits = (
         titles.select("track_name", F.explode_outer(pairs).alias("p"))
-        .select("track_name", "p.token", F.coalesce("p.negated", F.lit(False)).alias("negated"))
+        .select("track_name", "p.place", "p.token", F.coalesce("p.negated", F.lit(False)).alias("negated"))
         .join(words, "token", "left")
     )
-    scored = hits.groupBy("track_name").agg(
-        F.coalesce(
-            F.avg(F.when(F.col("negated"), F.col("polarity") * F.lit(NEGATION_FACTOR)).otherwise(F.col("polarity"))),
-            F.lit(0.0),
-        ).alias("polarity"),
-        F.coalesce(F.avg("subjectivity"), F.lit(0.0)).alias("subjectivity"),
-    )
+    polarity = F.when(F.col("negated"), F.col("polarity") * F.lit(NEGATION_FACTOR)).otherwise(F.col("polarity"))
+    hit = F.when(F.col("polarity").isNotNull(), F.struct("place", polarity.alias("polarity"), "subjectivity"))
+    # Summed in the order of the title, so that the last bit of a mean never
+    # depends on how the words were joined.
+    in_order = hits.groupBy("track_name").agg(F.array_sort(F.collect_list(hit)).alias("hits"))
+    scored = in_order.select("track_name", _mean("polarity").alias("polarity"), _mean("subjectivity").alias("subjectivity"))
     return _bucketed(scored, low, high, subjectivity_weight, polarity_weight)
 
 
+def _mean(field: str) -> F.Column:
+    """Mean of a field over the array ``hits``, added up from first to last; 0 without hits."""
+    total = F.aggregate("hits", F.lit(0.0), lambda total, hit: total + hit[field])
+    return F.when(F.size("hits") > 0, total / F.size("hits")).otherwise(F.lit(0.0))
+
+
 def _bucketed(scored: DataFrame, low: float, high: float, subjectivity_weight: float, polarity_weight: float) -> DataFrame:
     buckets = bucket_subjectivity("subjectivity", low, high, subjectivity_weight) + bucket_polarity(
         "polarity", polarity_weight
