@@ -45,8 +45,12 @@ def join_audio_features(tracks: DataFrame, scaled_audio: DataFrame) -> DataFrame
 
 
 def assemble_vectors(track_features: DataFrame, columns: list[str] = VECTOR_COLUMNS) -> DataFrame:
-    """Pack the feature columns into ``features array<double>`` per track id."""
-    return track_features.select("id", F.array(*[F.col(c).cast("double") for c in columns]).alias("features"))
+    """Pack the feature columns into ``features array<double>``, one row per track id.
+
+    Different track URIs can carry the same id; the smallest URI gives the vector.
+    """
+    packed = F.array(*[F.col(c).cast("double") for c in columns])
+    return track_features.groupBy("id").agg(F.min_by(packed, "track_uri").alias("features"))
 
 
 def project_song_info(track_features: DataFrame) -> DataFrame:

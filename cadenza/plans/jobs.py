@@ -6,9 +6,9 @@ DataFrame.
 beneath the session's shared checkpoint folder (``spark.checkpoint.dir``),
 each run in a fresh sub-folder.
 
-Serving jobs read the catalogue from a vector snapshot. The snapshot is built
-once per data folder and session by :func:`catalogue_for` and reused, the way
-serving loads one snapshot and answers many requests with it. Serving jobs
+Serving jobs read the catalogue from a stored version (see
+:mod:`cadenza.plans.versions`). :func:`catalogue_for` builds one only when the
+input tables have changed since the last build, in this application or another. Serving jobs
 also write their side reports (undecodable messages, unknown seeds, invalid
 patterns) into their run folder.
 
@@ -31,9 +31,11 @@ from cadenza.operators import sentiment as sent_ops
 from cadenza.operators import similarity as sim_ops
 from cadenza.operators import summary as summary_ops
 from cadenza.operators import harvest as harvest_ops
+from cadenza.operators import lookups as lookup_ops
 from cadenza.plans import catalogue as cat_plan
 from cadenza.plans import evaluation
 from cadenza.plans import serving
+from cadenza.plans import versions
 from cadenza.streaming import harvest as harvest_stream
 from cadenza.streaming import playlists as playlist_stream
 from cadenza.streaming import recommendations as rec_stream
@@ -44,23 +46,14 @@ from cadenza.sources.tables import read_tables, write_table
 
 TRACK_URL_PREFIX = "https://tracks.example.invalid/track/"
 
-_CATALOGUES: dict[tuple[str, str], cat_plan.CatalogueOutput] = {}
-
-
 def _tables(spark: SparkSession, data_dir: str, *names: str):
     t = read_tables(spark, data_dir, *names)
     return t if len(names) > 1 else t[names[0]]
 
 
 def catalogue_for(spark: SparkSession, data_dir: str) -> cat_plan.CatalogueOutput:
-    """The catalogue built from ``data_dir`` in this application, built on first use."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    if key not in _CATALOGUES:
-        t = _tables(spark, data_dir, "playlists", "sentiment_lexicon", "audio_features")
-        out = cat_plan.CatalogueOutput(run_folder(spark, "catalogue"))
-        cat_plan.rebuild_catalogue(spark, t["playlists"], t["sentiment_lexicon"], t["audio_features"], out)
-        _CATALOGUES[key] = out
-    return _CATALOGUES[key]
+    """The stored catalogue of the present tables in ``data_dir``, built if there is none."""
+    return versions.catalogue_version(spark, data_dir)
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,13 +158,35 @@ def fetch_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch features for every dump id in batches and append the usable
     records to a feature store; returns the store read back."""
-    replies_path = f"{run_folder(spark, 'harvest')}/replies"
+    run = run_folder(spark, "harvest")
+    replies_path, store = f"{run}/replies", f"{run}/audio_features"
     write_table(fetch_audio_features(spark, data_dir), replies_path)
-    store = f"{replies_path}/../audio_features"
     write_table(harvest_ops.drop_missing_features(spark.read.parquet(replies_path)), store, mode="append")
     return spark.read.parquet(store)
 
 
+def retry_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids whose first lookup failed, and what asking again gave.
+
+    Writes the recovered feature records and the ids that are still open, for a
+    later run, beside the report.
+    """
+    t = _tables(spark, data_dir, "playlists", "feature_replies")
+    run = run_folder(spark, "retry_failed_lookups")
+    write_table(lookup_ops.retried_lookups(harvest_ops.dump_track_ids(t["playlists"]), t["feature_replies"]), f"{run}/outcomes")
+    outcomes = spark.read.parquet(f"{run}/outcomes")
+    write_table(lookup_ops.recovered_records(outcomes, t["feature_replies"]), f"{run}/records")
+    write_table(outcomes.where("outcome = 'failed'").select("id", "last_error"), f"{run}/open")
+    return outcomes
+
+
+def explain_missing_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks of the current playlists that can't be found or recommended, and why."""
+    t = _tables(spark, data_dir, "playlists", "audio_features", "feature_replies")
+    current = pl_ops.current_playlists(t["playlists"])
+    return lookup_ops.explain_missing_tracks(current, t["audio_features"], t["feature_replies"])
+
+
 # --------------------------------------------------------------------- audio
 
 
@@ -216,13 +231,8 @@ def append_audio_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full offline build in one application; returns the vector snapshot."""
-    t = _tables(spark, data_dir, "playlists", "sentiment_lexicon", "audio_features")
-    out = cat_plan.CatalogueOutput(run_folder(spark, "catalogue"))
-    vectors = cat_plan.rebuild_catalogue(spark, t["playlists"], t["sentiment_lexicon"], t["audio_features"], out)
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    _CATALOGUES[key] = out
-    _INDEXES.pop(key, None)
-    return vectors
+    out = versions.build_version(spark, data_dir, versions.input_state(spark, data_dir))
+    return load_snapshot(spark, out.snapshot, out.version)[0]
 
 
 def build_track_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,11 +342,11 @@ _INDEXES: dict[tuple[str, str], str] = {}
 
 
 def index_for(spark: SparkSession, data_dir: str) -> ann_ops.IvfIndex:
-    """The inverted-list index of the catalogue's snapshot, built and written
-    beside it on first use."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The inverted-list index of the catalogue's snapshot, built and written on
+    first use in this application."""
+    key = (spark.sparkContext.applicationId, catalogue_for(spark, data_dir).root)
     if key not in _INDEXES:
-        path = f"{catalogue_for(spark, data_dir).root}/ivf_index"
+        path = run_folder(spark, "ivf_index")
         ann_ops.save_index(ann_ops.build_ivf_index(_vectors(spark, data_dir)), path)
         _INDEXES[key] = path
     return ann_ops.load_index(spark, _INDEXES[key])

@@ -98,7 +98,8 @@ track_features AS (
          {_SCALED_COLS}, {_KEY_COLS}, mode0
   FROM tracks t JOIN scaled s ON s.uri = t.track_uri
 ),
-vectors AS (SELECT id, [{_VECTOR}] AS features FROM track_features)"""
+vectors AS (SELECT id, [{_VECTOR}] AS features FROM track_features
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY track_uri) = 1)"""
 
 # Decoded requests, seeds and profiles.
 REQUESTS_CTES = """
