@@ -16,18 +16,20 @@ def stream_source(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> DataFrame:
-    """A Parquet file stream over the folder ``path``, oldest files first.
+    """A file stream over the folder ``path``, oldest files first; Parquet by default.
 
     ``file_glob`` keeps only the matching file names, for a folder that holds
     other tables too.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.load(path)
 
 
 def playlist_json_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

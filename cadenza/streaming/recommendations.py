@@ -49,7 +49,7 @@ def _decode_stream(messages: DataFrame) -> DataFrame:
 
 def start_recommendation_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     vectors: DataFrame,
     out_dir: str,
     checkpoint: str,
@@ -62,13 +62,17 @@ def start_recommendation_stream(
     """Start the serving query; returns the ``StreamingQuery``.
 
     Every request id ever answered is remembered, so a redelivery is dropped
-    however late it comes.
+    however late it comes. ``source`` is a folder of Parquet files, or any
+    stream of messages ``(msg_offset, received_at, body)``, such as one read
+    from a queue.
 
     Writes ``requests`` (request_id, msg_offset, elements), ``replies`` (request_id, rank, id, sim), ``messages``
     (request_id, value) and ``rejects`` under ``out_dir``, one partition per
     micro-batch.
     """
-    decoded = _decode_stream(stream_source(spark, source, RECOMMEND_REQUESTS, max_files_per_trigger, file_glob))
+    if isinstance(source, str):
+        source = stream_source(spark, source, RECOMMEND_REQUESTS, max_files_per_trigger, file_glob)
+    decoded = _decode_stream(source)
     valid = decoded.where(F.col("request_id").isNotNull() & F.col("elements").isNotNull())
     firsts = (
         valid.select("request_id", "msg_offset", "elements")
@@ -121,3 +125,9 @@ def read_replies(spark: SparkSession, out_dir: str) -> DataFrame:
     """All reply rows written so far: ``(request_id, rank, id, sim)``."""
     schema = "request_id string, rank int, id string, sim double, batch_id long"
     return spark.read.schema(schema).parquet(f"{out_dir}/replies").drop("batch_id")
+
+
+def serve_queue(spark: SparkSession, messages: DataFrame, vectors: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+    """Answer every waiting message of a stream; returns all replies so far, ``(request_id, value)``."""
+    run_to_completion(start_recommendation_stream(spark, messages, vectors, out_dir, checkpoint))
+    return spark.read.schema("request_id string, value string, batch_id long").parquet(f"{out_dir}/messages").drop("batch_id")
