@@ -1,9 +1,9 @@
 """Find benchmark items in training documents, also reworded ones.
 
-Documents are read as overlapping windows of words with TF-IDF weights. A
-latent space from a distributed randomised SVD of these passages and the
-benchmark's gives candidates by cosine similarity. Candidates are confirmed by
-the longest common subsequence of words and, in doubt, by the item's answer.
+An item is in a document when enough of its words stand there in the same
+order, within a stretch of twice the item's length; fewer are enough beside the
+item's answer. Counts of the item's words tell which parts of a text can hold
+it. They leave out no part that does, however common its words are.
 """
 
 from __future__ import annotations
@@ -18,24 +18,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cadenza.llm.storage import prepare, written
-from cadenza.llm.words import find_words, slices
-
-#: Words of a window and between the starts of two windows.
-WINDOW, STRIDE = 32, 8
-#: Benchmark items are read in passages of at most this many words, so many at a time.
-PASSAGE, PASSAGES_AT_ONCE = 64, 256
-#: Windows that one task turns into latent vectors at a time.
-WINDOWS_AT_ONCE = 256
-RANK, OVERSAMPLED = 256, 16
+from cadenza.llm.words import Words, find_words, slices
+
+#: Benchmark items are read in passages of at most this many words; an answer counts this near.
+PASSAGE = 64
+#: Passages that one reading of the documents looks for, and those whose words are counted together.
+PASSAGES_AT_ONCE, PASSAGES_COUNTED = 1024, 128
+#: Words are counted in parts of a text: so many to a stretch, of at least so many words.
+PARTS, LEAST_PART = 4, 16
+#: Matches that are counted and parts that are compared at a time.
+MATCHES_AT_ONCE, COMPARED_AT_ONCE = 1 << 20, 1 << 16
 #: Words fall into this many features; their weights are one array.
 FEATURES = 1 << 18
-#: Words of more than this share of documents have no weight.
-COMMON = 0.05
-CANDIDATE_COSINE = 0.45
 #: Share of an item's words that stand in a document in the same order: enough alone, or with the answer.
 COPIED, COPIED_WITH_ANSWER = 0.7, 0.5
 #: Without an answer column, an item's last words are its answer.
 ANSWER_WORDS = 5
+#: Any text can hold an item of fewer words by chance. It counts where it is this share of the document.
+SHORT, SHORT_SHARE = 5, 0.2
 
 
 def _features(hashes: np.ndarray) -> np.ndarray:
@@ -43,7 +43,7 @@ def _features(hashes: np.ndarray) -> np.ndarray:
 
 
 def feature_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each feature over all whole texts; 0 for common ones."""
+    """Inverse document frequency of each feature over all whole texts, above 0 for all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, texts = np.zeros(FEATURES, np.int64), 0
@@ -59,7 +59,7 @@ def feature_weights(docs: DataFrame) -> np.ndarray:
     counts = docs.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     n = np.zeros(FEATURES + 1)
     n[counts.column("feature").to_numpy()] = counts.column("n").to_numpy()
-    return np.where(n[:-1] <= max(COMMON * n[-1], 1), np.log((n[-1] + 1) / (n[:-1] + 0.5)), 0)
+    return np.log((n[-1] + 1) / (n[:-1] + 0.5))
 
 
 @dataclass
@@ -93,134 +93,148 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.mapInArrow(read, schema)
 
 
-def suspicious_windows(docs: DataFrame, weights: np.ndarray, wanted: np.ndarray) -> DataFrame:
-    """Windows with enough weight in the features of ``wanted`` to reach the candidate cosine.
+def _places(item: np.ndarray) -> dict[int, int]:
+    """For each word of the item, a bit for every place where it stands."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(item.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    return places
 
-    No other window can: its cosine with any item is at most the square root of
-    that share. Each comes with the words around it, its place among them and
-    its full norm.
-    """
-    squares = weights**2
-    docs = docs.select("doc_id", F.xxhash64("text").alias("doc_hash"), "text")
-    schema = StructType([*docs.schema.fields[:2], *StructType.fromDDL("words array<bigint>, begin int, norm double")])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, j in slices(batch.column("text")):
-                words = find_words(batch.column("text").slice(i, j - i))
-                feature, n = _features(words.hashes), np.diff(words.offsets)
-                mass = np.concatenate(([0], np.cumsum(squares[feature])))
-                inside = np.concatenate(([0], np.cumsum(squares[feature] * wanted[feature])))
-                windows = np.where(n > 0, 1 + -(-np.maximum(n - WINDOW, 0) // STRIDE), 0)
-                doc = np.repeat(np.arange(j - i), windows)
-                low, high = words.offsets[:-1][doc], words.offsets[1:][doc]
-                nth = np.arange(len(doc)) - np.repeat(np.cumsum(windows) - windows, windows)
-                begin = np.maximum(np.minimum(low + nth * STRIDE, high - WINDOW), low)
-                end = np.minimum(begin + WINDOW, high)
-                norm = mass[end] - mass[begin]
-                found = np.flatnonzero((inside[end] - inside[begin] >= CANDIDATE_COSINE**2 * norm) & (norm > 0))
-                first, last = np.maximum(begin[found] - PASSAGE, low[found]), np.minimum(end[found] + PASSAGE, high[found])
-                at = np.concatenate(([0], np.cumsum(last - first))).astype(np.int32)
-                place = np.arange(at[-1]) + np.repeat(first - at[:-1], last - first)
-                lists = pa.ListArray.from_arrays(at, pa.array(words.hashes[place].view(np.int64)))
-                rows = batch.take(pa.array(i + doc[found]))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), lists, pa.array((begin[found] - first).astype(np.int32)), pa.array(np.sqrt(norm[found]))], schema.names
-                )
-
-    return docs.mapInArrow(read, schema)
+def common_subsequence(places: dict[int, int], length: int, words: list[int]) -> int:
+    """Length of the longest common subsequence, a machine word of comparisons at a time."""
+    full = (1 << length) - 1
+    state = full
+    for word in words:
+        if match := places.get(word):
+            state = (state + (state & match) | state & ~match) & full
+    return length - state.bit_count()
 
 
-@dataclass
-class Rows:
-    """Sparse TF-IDF rows: entries in order of row, then column."""
-
-    row: np.ndarray
-    column: np.ndarray
-    value: np.ndarray
-    rows: int
-
-    @classmethod
-    def of(cls, lists: list[np.ndarray], columns: np.ndarray, weights: np.ndarray, norms: np.ndarray) -> Rows:
-        """From word hashes, in the features that ``columns`` numbers; a word's count weighs by its root."""
-        row = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-        feature = _features(np.concatenate([np.zeros(0, np.int64), *lists]).view(np.uint64))
-        own = (columns[feature] >= 0) & (weights[feature] > 0)
-        entry, count = np.unique(row[own] * FEATURES + feature[own], return_counts=True)
-        row, feature = entry // FEATURES, entry % FEATURES
-        return cls(row, columns[feature], (np.sqrt(count) * weights[feature] / norms[row]).astype(np.float32), len(lists))
-
-    def times(self, dense: np.ndarray) -> np.ndarray:
-        out = np.zeros((self.rows, dense.shape[1]), np.float32)
-        if len(self.row):
-            first = np.flatnonzero(np.diff(self.row, prepend=-1))
-            out[self.row[first]] = np.add.reduceat(dense[self.column] * self.value[:, None], first)
-        return out
+def _cosine(item: np.ndarray, words: np.ndarray, weights: np.ndarray) -> float:
+    """TF-IDF cosine of two word lists; a word's count weighs by its root."""
+    rows = []
+    for x in (item, words):
+        feature, count = np.unique(_features(x.view(np.uint64)), return_counts=True)
+        rows.append((feature, np.sqrt(count) * weights[feature]))
+    _, i, j = np.intersect1d(rows[0][0], rows[1][0], assume_unique=True, return_indices=True)
+    norm = np.linalg.norm(rows[0][1]) * np.linalg.norm(rows[1][1])
+    return float(rows[0][1][i] @ rows[1][1][j] / norm)
 
-    def turned(self, width: int) -> Rows:
-        order = np.argsort(self.column, kind="stable")
-        return Rows(self.column[order], self.row[order], self.value[order], width)
 
+class WordCounts:
+    """Tells which parts of a text hold enough words of some items.
 
-def _window_rows(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray], list[np.ndarray], np.ndarray]]:
-    """The batch's windows, some at a time: offset, words around, own words and norms."""
-    begin, norm = batch.column("begin").to_numpy(), batch.column("norm").to_numpy()
-    lists = batch.column("words")
-    at, words = lists.offsets.to_numpy(), lists.values.to_numpy()
-    for low in range(0, len(batch), WINDOWS_AT_ONCE):
-        places = range(low, min(low + WINDOWS_AT_ONCE, len(batch)))
-        around = [words[at[i] : at[i + 1]] for i in places]
-        own = [x[begin[i] : begin[i] + WINDOW] for i, x in zip(places, around, strict=True)]
-        yield low, around, own, norm[low : low + WINDOWS_AT_ONCE]
+    An item's commonest words are not counted, as long as they are at most three
+    quarters of those that a copy needs. The others must then make up the rest.
+    The parts that have enough are compared with the item, all at once.
+    """
 
+    def __init__(self, items: list[Item], weights: np.ndarray):
+        self.width = np.array([max(-(-2 * len(x.words) // PARTS), LEAST_PART) for x in items])
+        self.length = np.array([len(x.words) for x in items])
+        self.needed = np.ceil(COPIED_WITH_ANSWER * self.length).astype(np.int64)
+        self.words = np.unique(np.concatenate([x.words for x in items]).view(np.uint64))
+        self.known = np.zeros(FEATURES, bool)
+        self.known[_features(self.words)] = True
+        #: A bit for every place of a word in an item; the last row is for all other words.
+        self.bits = np.zeros((len(self.words) + 1, len(items)), np.uint64)
+        self.least, word_of, item_of = np.zeros(len(items), np.int64), [], []
+        for k, item in enumerate(items):
+            place = np.searchsorted(self.words, item.words.view(np.uint64))
+            np.bitwise_or.at(self.bits[:, k], place, np.uint64(1) << np.arange(len(place), dtype=np.uint64))
+            word, count = np.unique(place, return_counts=True)
+            order = np.argsort(weights[_features(self.words[word])], kind="stable")
+            needed, left_out = int(self.needed[k]), np.cumsum(count[order])
+            n = int(np.searchsorted(left_out, needed * 3 // 4, "right"))
+            self.least[k] = needed - (left_out[n - 1] if n else 0)
+            word_of.append(word[order[n:]])
+            item_of.append(np.full(len(word) - n, k))
+        word, item = np.concatenate(word_of), np.concatenate(item_of)
+        order = np.argsort(word, kind="stable")
+        self.items, self.at = item[order], np.searchsorted(word[order], np.arange(len(self.words) + 1))
+
+    def parts(self, hashes: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and first words of the parts where a stretch that holds the item may begin."""
+        place = np.flatnonzero(self.known[feature])
+        word = np.minimum(np.searchsorted(self.words, hashes[place]), len(self.words) - 1)
+        same = self.words[word] == hashes[place]
+        place, word = place[same], word[same]
+        text = np.full(len(hashes) + 1, len(self.words))
+        text[place] = word
+        matches = self.at[word + 1] - self.at[word]
+        sizes = len(hashes) // self.width + 1 + PARTS
+        first, ends = np.cumsum(sizes) - sizes, np.concatenate(([0], np.cumsum(matches)))
+        total, i = np.zeros(sizes.sum(), np.int64), 0
+        while i < len(place):
+            j = max(i + 1, int(np.searchsorted(ends, ends[i] + MATCHES_AT_ONCE, "right")) - 1)
+            n = matches[i:j]
+            item = self.items[np.arange(ends[j] - ends[i]) + np.repeat(self.at[word[i:j]] - ends[i:j] + ends[i], n)]
+            total += np.bincount(first[item] + np.repeat(place[i:j], n) // self.width[item], minlength=len(total))
+            i = j
+        # The empty parts after each item's last one keep the sums of different items apart.
+        sums = np.concatenate((np.cumsum(total), np.full(PARTS, total.sum())))
+        found = np.flatnonzero(sums[PARTS:] - sums[:-PARTS] + total >= np.repeat(self.least, sizes))
+        item = np.searchsorted(first, found, "right") - 1
+        begin = (found - first[item]) * self.width[item]
+        item, begin = item[begin < len(hashes)], begin[begin < len(hashes)]
+        blocks = range(0, len(item), COMPARED_AT_ONCE)
+        enough = [self._common(text, item[i : i + COMPARED_AT_ONCE], begin[i : i + COMPARED_AT_ONCE]) for i in blocks]
+        enough = np.concatenate([np.zeros(0, np.int64), *enough]) >= self.needed[item]
+        return item[enough], begin[enough]
+
+    def _common(self, text: np.ndarray, item: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """The longest common subsequence of each item and the words from ``begin`` on that its stretches reach."""
+        state, size = np.full(len(item), ~np.uint64(0)), self.width[item] + 2 * self.length[item]
+        order = np.argsort(-size, kind="stable")
+        item, begin, size = item[order], begin[order], size[order]
+        for t, n in enumerate(np.searchsorted(-size, -np.arange(size.max(initial=0)), "left")):
+            match = self.bits[text[np.minimum(begin[:n] + t, len(text) - 1)], item[:n]]
+            now = state[:n]
+            both = now & match
+            state[:n] = (now + both) | (now ^ both)
+        own = ~np.uint64(0) >> (64 - self.length[item]).astype(np.uint64)
+        out = np.empty(len(item), np.int64)
+        out[order] = np.bitwise_count(~state & own)
+        return out
 
-def latent_space(windows: DataFrame, items: Rows, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the leading right singular vectors of all passages.
 
-    The rows of ``items`` count as much as all windows together, so that the
-    space keeps their directions however large the corpus is.
-    """
-    n, share = int(columns.max()) + 1, max(windows.count(), 1) / items.rows
-    rank = min(n, RANK + OVERSAMPLED)
-    basis = np.random.default_rng(0).normal(size=(n, rank)).astype(np.float32)
-    for _ in range(2):
-        basis, _ = np.linalg.qr(basis)
-
-        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((n, rank), np.float32)
-            for batch in batches:
-                for _, _, own, norm in _window_rows(batch):
-                    x = Rows.of(own, columns, weights, norm)
-                    total += x.turned(n).times(x.times(basis))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(n)), pa.array(np.arange(n) // 16), pa.array([x.tobytes() for x in total])], ["feature", "part", "product"])
-
-        def add(part: pa.Table) -> pa.Table:
-            feature = part.column("feature").to_numpy()
-            sums = {int(f): np.zeros(rank) for f in np.unique(feature)}
-            for f, product in zip(feature, part.column("product"), strict=True):
-                sums[int(f)] += np.frombuffer(product.as_py(), np.float32)
-            return pa.table({"feature": list(sums), "product": [x.astype(np.float32).tobytes() for x in sums.values()]})
-
-        parts = windows.select("words", "begin", "norm").mapInArrow(multiply, "feature long, part long, product binary")
-        product = share * items.turned(n).times(items.times(basis))
-        for row in parts.groupBy("part").applyInArrow(add, "feature long, product binary").collect():
-            product[row["feature"]] += np.frombuffer(row["product"], np.float32)
-        before, basis = basis, product
-    values, turn = np.linalg.eigh(before.T @ product)
-    return (before @ turn[:, np.argsort(-values)[:RANK]]).astype(np.float32)
-
-
-def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
-    """Length of the longest common subsequence, a machine word of comparisons at a time."""
-    places: dict[int, int] = {}
-    for i, word in enumerate(item.tolist()):
-        places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(item)) - 1
-    state = full
-    for word in words.tolist():
-        if match := places.get(word):
-            state = (state + (state & match) | state & ~match) & full
-    return len(item) - state.bit_count()
+def _leaks(words: Words, counts: WordCounts, items: list[Item], weights: np.ndarray) -> dict[tuple[int, int], tuple[float, float, bool]]:
+    """``cosine, copied, has_answer`` by text and item, for the items that the texts hold."""
+    found: dict[tuple[int, int], tuple[float, float, bool]] = {}
+    hashes, places = words.hashes.view(np.int64), {}
+    for k, low in zip(*(x.tolist() for x in counts.parts(words.hashes, _features(words.hashes))), strict=True):
+        item, n = items[k], len(items[k].words)
+        if k not in places:
+            places[k] = _places(item.words)
+        high = low + int(counts.width[k])
+        text = int(np.searchsorted(words.offsets, low, "right")) - 1
+        while text < len(words.offsets) - 1 and words.offsets[text] < high:
+            opens, closes = int(words.offsets[text]), int(words.offsets[text + 1])
+            begin, end = max(low, opens), min(high + 2 * n, closes)
+            best = found.get((text, k), (0.0, 0.0, False))
+            short = n < SHORT and n < SHORT_SHARE * (closes - opens)
+            text += 1
+            if short or end - begin < COPIED_WITH_ANSWER * n or best[1:] == (1.0, True):
+                continue
+            part = hashes[begin:end].tolist()
+            if common_subsequence(places[k], n, part) < COPIED_WITH_ANSWER * n:
+                continue
+            for i in range(min(high, closes) - begin):
+                if part[i] not in places[k]:
+                    continue
+                copied = common_subsequence(places[k], n, part[i : i + 2 * n]) / n
+                if copied < COPIED_WITH_ANSWER or copied <= best[1] and best[2]:
+                    continue
+                near = PASSAGE + len(item.answer)
+                answered = _holds(hashes[max(opens, begin + i - near) : min(closes, begin + i + 2 * n + near)], item.answer)
+                if copied >= COPIED or answered:
+                    cosine = _cosine(item.words, hashes[begin + i : min(begin + i + n, closes)], weights)
+                    best = max(best[0], cosine), max(best[1], copied), best[2] or answered
+                    found[text - 1, k] = best
+                    if best[1:] == (1.0, True):
+                        break
+    return found
 
 
 def _holds(words: np.ndarray, answer: np.ndarray) -> bool:
@@ -229,35 +243,27 @@ def _holds(words: np.ndarray, answer: np.ndarray) -> bool:
     return bool((np.lib.stride_tricks.sliding_window_view(words, len(answer)) == answer).all(axis=1).any())
 
 
-def _confirm(windows: DataFrame, items: list[Item], weights: np.ndarray) -> DataFrame:
-    """The windows that hold one of ``items``."""
-    columns = np.full(FEATURES, -1)
-    used = np.unique(_features(np.concatenate([x.words for x in items]).view(np.uint64)))
-    columns[used] = np.arange(len(used))
-    lists = [x.words for x in items]
-    norms = np.array([np.sqrt((weights[_features(x.view(np.uint64))] ** 2).sum()) for x in lists])
-    rows = Rows.of(lists, columns, weights, np.maximum(norms, 1e-9))
-    space = latent_space(windows, rows, columns, weights)
-    latent = rows.times(space)
-    schema = StructType([*windows.schema.fields[:2], *StructType.fromDDL("item int, cosine double, copied double, has_answer boolean")])
+def _search(docs: DataFrame, items: list[Item], weights: np.ndarray) -> DataFrame:
+    """The documents that hold one of ``items``, with its number."""
+    docs = docs.select("doc_id", F.xxhash64("text").alias("doc_hash"), "text")
+    schema = StructType([*docs.schema.fields[:2], *StructType.fromDDL("item int, cosine double, copied double, has_answer boolean")])
+    groups = [items[i : i + PASSAGES_COUNTED] for i in range(0, len(items), PASSAGES_COUNTED)]
+    counts = [WordCounts(group, weights) for group in groups]
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for low, around, own, norm in _window_rows(batch):
-                cosine = Rows.of(own, columns, weights, norm).times(space) @ latent.T
-                for i, k in zip(*np.nonzero(cosine >= CANDIDATE_COSINE), strict=True):
-                    copied = common_subsequence(items[k].words, around[i]) / len(items[k].words)
-                    if copied >= COPIED_WITH_ANSWER:
-                        answered = _holds(around[i], items[k].answer)
-                        if copied >= COPIED or answered:
-                            found.append((low + i, k, float(cosine[i, k]), copied, answered))
-            row, item, cosine, copied, answered = zip(*found, strict=True) if found else ((),) * 5
+            rows = []
+            for i, j in slices(batch.column("text")):
+                words = find_words(batch.column("text").slice(i, j - i))
+                for g, group in enumerate(groups):
+                    for (text, k), values in _leaks(words, counts[g], group, weights).items():
+                        rows.append((i + text, g * PASSAGES_COUNTED + k, *values))
+            row, *columns = zip(*rows, strict=True) if rows else ((),) * 5
             of = batch.take(pa.array(row, pa.int64()))
-            arrays = [pa.array(item, pa.int32()), pa.array(cosine, pa.float64()), pa.array(copied, pa.float64()), pa.array(answered, pa.bool_())]
-            yield pa.RecordBatch.from_arrays([of.column(0), of.column(1), *arrays], schema.names)
+            types = (pa.int32(), pa.float64(), pa.float64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([of.column(0), of.column(1), *(pa.array(x, t) for x, t in zip(columns, types, strict=True))], schema.names)
 
-    return windows.mapInArrow(confirm, schema)
+    return docs.mapInArrow(search, schema)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -265,24 +271,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs(doc_id, text)`` are read whole; ``doc_hash`` is the text's xxhash64,
     and rows equal in both are one document. ``benchmark(item_id, text)`` may
-    have a column ``answer``. An item of common words alone is found nowhere. ``copied`` is the share of an item's words found
-    in order. Null and empty texts and items hold nothing and are found nowhere.
+    have a column ``answer``. ``copied`` is the share of an item's words found
+    in order, ``cosine`` the TF-IDF cosine of the item and the words there. Null
+    and empty texts and items hold nothing and are found nowhere.
     """
     spark = docs.sparkSession
     prepare(spark)
     items = written(benchmark_items(benchmark).withColumn("at", F.monotonically_increasing_id()), "benchmark-passages")
-    wanted = np.zeros(FEATURES, bool)
-    used = items.select(F.explode("words").alias("word")).select(F.col("word").bitwiseAND(F.lit(FEATURES - 1)).alias("feature")).distinct()
-    wanted[used.toArrow().column("feature").to_numpy()] = True
     weights = feature_weights(docs)
-    windows = written(suspicious_windows(docs, weights, wanted), "suspicious-windows")
     found, last = None, -1
     while block := items.where(F.col("at") > last).orderBy("at").limit(PASSAGES_AT_ONCE).collect():
         last = block[-1]["at"]
         passages = [Item(r["item_id"], np.array(r["words"], np.int64), np.array(r["answer"], np.int64)) for r in block]
         ids = F.broadcast(spark.createDataFrame([(i, r["item_id"]) for i, r in enumerate(block)], StructType([*StructType.fromDDL("item int"), items.schema["item_id"]])))
         leaks = written(
-            _confirm(windows, passages, weights).join(ids, "item")
+            _search(docs, passages, weights).join(ids, "item")
             .groupBy("doc_id", "doc_hash", "item_id")
             .agg(F.max("cosine").alias("cosine"), F.max("copied").alias("copied"), F.max("has_answer").alias("has_answer")),
             "leaks",

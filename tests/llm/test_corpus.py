@@ -212,6 +212,14 @@ def test_benchmark_items_are_found_reworded_and_clean_texts_left(spark):
     assert decontamination.remove_leaks(docs, benchmark).count() == len(texts) - 2
 
 
+def test_benchmark_items_in_a_third_of_the_documents_are_found(spark):
+    items = [" ".join(sentence(500 + i, 25)) for i in range(4)]
+    texts = [" ".join([*sentence(900 + i, 70), *([items[1]] if i % 3 == 0 else []), *sentence(950 + i, 70)]) for i in range(30)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(docs_of(spark, texts), benchmark).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(i, 1) for i in range(0, 30, 3)]
+
+
 def test_archives_return_what_was_written(spark, scratch):
     html = ["<p>a</p>", "<p>a</p>", None, "", "x\r\n\r\ny\r\n\r\n", "é" * 3000]
     pages = spark.createDataFrame([(i, "http://a b" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
