@@ -220,6 +220,16 @@ def test_benchmark_items_in_a_third_of_the_documents_are_found(spark):
     assert sorted(map(tuple, found)) == [(i, 1) for i in range(0, 30, 3)]
 
 
+def test_benchmark_items_are_found_half_reworded_or_short(spark):
+    items = [sentence(500 + i, n) for i, n in enumerate((60, 40, 25, 15, 8, 6))]
+    copies = [[w if i % 2 or i >= len(x) - 5 else "other" for i, w in enumerate(x)] for x in items[:4]] + items[4:]
+    texts = [" ".join([*sentence(900 + i, 83), *x, *sentence(950 + i, 70)]) for i, x in enumerate(copies)]
+    texts += [" ".join(sentence(800 + i, 200)) for i in range(20)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(docs_of(spark, texts), benchmark).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, found)) == [(i, i) for i in range(6)]
+
+
 def test_archives_return_what_was_written(spark, scratch):
     html = ["<p>a</p>", "<p>a</p>", None, "", "x\r\n\r\ny\r\n\r\n", "é" * 3000]
     pages = spark.createDataFrame([(i, "http://a b" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
