@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,9 @@ import tiktoken
 
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space as ``SPLIT`` knows it, in runs so long that its look-ahead could run out of stack.
+LONG = 100_000
+LONG_SPACE = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG},}}")
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 
@@ -24,8 +28,8 @@ def vocabulary_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def encoder(vocabulary: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoder(vocabulary: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     """An encoder for the vocabulary; names of special tokens in a text are plain text."""
     described = json.loads(vocabulary)
     special = {token["content"] for token in described.get("added_tokens", [])}
@@ -37,9 +41,19 @@ def encoder(vocabulary: bytes) -> tiktoken.Encoding:
         for token, rank in described["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_ids(text: str | None, vocabulary: bytes) -> np.ndarray:
-    """The ids of one whole text; null gives none."""
-    return np.array(encoder(vocabulary).encode_ordinary(text or ""), dtype="<u4")
+    """The ids of one whole text; null gives none.
+
+    A very long run of white space is merged apart from the text around it. As
+    in ``SPLIT``, its last character goes with what follows.
+    """
+    text, encoding, ids, start = text or "", encoder(vocabulary), [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= LONG else ():
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start : run.start()])
+        ids += encoder(vocabulary, r"\s+").encode_ordinary(text[run.start() : end])
+        start = end
+    return np.array(ids + encoding.encode_ordinary(text[start:]), dtype="<u4")

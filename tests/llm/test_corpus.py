@@ -46,6 +46,14 @@ def test_token_ids_equal_those_of_tokenizers():
         assert token_ids(text, vocabulary_bytes(path)).tolist() == usual.encode(text, add_special_tokens=False).ids
 
 
+def test_token_ids_of_very_long_white_space():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    usual = tokenizers.Tokenizer.from_file(path)
+    for text in (" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "a b" + " " * 1_000_000 + "b  c" + "\t \u3000" * 50_000 + "!"):
+        assert token_ids(text, vocabulary_bytes(path)).tolist() == usual.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(spark):
     docs = docs_of(spark, ODD + [" ".join(sentence(i, 5 * i)) for i in range(120)])
     rows = packing.pack(docs, 256).collect()
