@@ -1,6 +1,7 @@
 """Secrets in texts, told from harmless lookalikes by a random forest.
 
-Every long run of key-like characters is a candidate. The forest weighs its
+Every long run of key-like characters is a candidate, and so is any value that
+is assigned to a name such as password, secret or token. The forest weighs its
 length, how its characters follow each other, how much of it is made of words,
 the document's path and the words next to it. It is trained on findings that
 people have labelled.
@@ -26,6 +27,14 @@ from cadenza.llm.storage import prepare
 
 #: Sixteen or more key characters with a digit or a capital after the first one.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-][a-z+/_-]*[A-Z0-9])[A-Za-z0-9+/_-]{16,}")
+#: A value of any length and characters after such a name: in quotes, or up to the next white space.
+ASSIGNED = re.compile(
+    r"(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|credential|(?:api|access|private|auth)[_-]?key)[\w-]{0,32}[\"']?[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}"
+    r"(?:\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|(\S+))",
+    re.IGNORECASE,
+)
+#: What may close a sentence or a bracket after a value without quotes.
+CLOSING = "\"',;.)]}"
 CONTEXT_LETTERS = 48
 FIELDS = "start int, candidate string, before string, after string"
 #: Labelled findings that the fit reads, about, and words in its dictionary.
@@ -35,6 +44,17 @@ TREES, DEPTH = 40, 8
 SECRET_FROM = 0.5
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where the candidates of a text begin and end, in order."""
+    spans = {match.span() for match in CANDIDATE.finditer(text)}
+    for match in ASSIGNED.finditer(text):
+        begin, end = match.span(match.lastindex)
+        if match.lastindex == 3:
+            end = begin + (len(match[3].rstrip(CLOSING)) or len(match[3]))
+        spans.add((begin, end))
+    return sorted(spans)
+
+
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``doc_id, path, start, candidate, before, after`` for each candidate in whole texts.
 
@@ -49,10 +69,9 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
         for batch in batches:
             rows, found = [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                for match in CANDIDATE.finditer(text or ""):
-                    a, b = match.span()
+                for a, b in candidate_spans(text or ""):
                     rows.append(i)
-                    found.append((a, match[0], text[max(0, a - CONTEXT_LETTERS) : a], text[b : b + CONTEXT_LETTERS]))
+                    found.append((a, text[a:b], text[max(0, a - CONTEXT_LETTERS) : a], text[b : b + CONTEXT_LETTERS]))
             columns = zip(*found, strict=True) if found else ((),) * 4
             arrays = [pa.array(x, pa.int32() if k == 0 else pa.string()) for k, x in enumerate(columns)]
             of = batch.take(pa.array(rows, pa.int64()))
@@ -86,7 +105,7 @@ def candidate_features(candidate: str, before: str, after: str, path: str | None
     n, kinds, lower = len(candidate), [_kind(c) for c in candidate], candidate.lower()
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n
     codes = np.frombuffer(lower.encode("ascii", "replace"), np.uint8) & 127
-    usual = float(follows[codes[:-1], codes[1:]].mean())
+    usual = float(follows[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
     covered, i = 0, 0
     while i < n:
         size = next((k for k in range(min(12, n - i), 2, -1) if lower[i : i + k] in dictionary), 0)

@@ -259,3 +259,13 @@ def test_secrets_are_told_by_the_words_beside_them(spark):
     texts = [*ODD, f"a token = {'0f' * 20} end", f"a commit {'0f' * 20} end"]
     found = secret_scan.scan_secrets(docs_of(spark, texts), model).collect()
     assert [(r["doc_id"], r["secret"]) for r in found] == [(len(ODD), "0f" * 20)]
+
+
+def test_any_value_assigned_to_a_password_is_a_candidate():
+    # Passwords made up for this test.
+    cases = {
+        "password=Summer2024 end": "Summer2024", "x password=correcthorsebattery.": "correcthorsebattery",
+        'password="P4ss.word!2024#xyz"': "P4ss.word!2024#xyz", '{"db_secret": "a b"}': "a b", "TOKEN: q": "q",
+    }
+    for text, value in cases.items():
+        assert [text[a:b] for a, b in secret_scan.candidate_spans(text)] == [value]
