@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import decontamination, language_model, lines, near_duplicates, near_vectors, packing, token_counts, toxicity, warc
+from cadenza.llm import decontamination, language_model, lines, near_duplicates, near_vectors, packing, source_terms, token_counts, token_files, toxicity, warc
 from cadenza.session import run_folder
 
 #: A document is toxic from this score on.
@@ -89,3 +89,15 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, exactly or reworded."""
     leaks = decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return leaks.drop("doc_hash")
+
+
+def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents and list where each document lies in the files."""
+    path = run_folder(spark, "token-files")
+    token_files.write_token_ids(_table(spark, data_dir, "documents"), path)
+    return token_files.with_checksums(token_files.read_token_ids(spark, path))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ, and by which terms."""
+    return source_terms.compare_sources(_table(spark, data_dir, "documents"))
