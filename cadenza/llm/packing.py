@@ -56,32 +56,36 @@ class CapacityTree:
         return None
 
 
-def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
+def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Best-fit-decreasing of ``counts[length]`` pieces into bins of ``capacity``.
 
-    Returns ``(length, first rank, first bin, offset)``: the pieces of a length
-    from that rank on go to consecutive bins at that offset. Bins that are
-    filled alike are kept as ranges and take as many pieces at a time.
+    Returns ``(length, first rank, first bin, offset, pieces per bin)``: the
+    pieces of a length from that rank on fill consecutive bins from that offset.
+    A bin that takes a piece is the tightest for the next one of that length, so
+    it is filled as far as they go. Bins that are filled alike are kept as ranges
+    and take as many pieces at a time.
     """
     tree, open_bins, plan, bins = CapacityTree(capacity), {}, [], 0
     for length in sorted(counts, reverse=True):
         rank, left = 0, counts[length]
         while left:
             room = tree.tightest(length)
+            fit = min((room or capacity) // length, left)
+            wanted = left // fit
             if room is None:
-                room, low, high = capacity, bins, bins + left
+                room, low, high = capacity, bins, bins + wanted
                 bins = high
             else:
                 low, high = open_bins[room].popleft()
-                if high - low > left:
-                    open_bins[room].appendleft((low + left, high))
-                    high = low + left
+                if high - low > wanted:
+                    open_bins[room].appendleft((low + wanted, high))
+                    high = low + wanted
                 tree.set(room, bool(open_bins[room]))
-            plan.append((length, rank, low, capacity - room))
-            rank, left = rank + high - low, left - (high - low)
-            if room > length:
-                open_bins.setdefault(room - length, deque()).append((low, high))
-                tree.set(room - length, True)
+            plan.append((length, rank, low, capacity - room, fit))
+            rank, left = rank + fit * (high - low), left - fit * (high - low)
+            if room > fit * length:
+                open_bins.setdefault(room - fit * length, deque()).append((low, high))
+                tree.set(room - fit * length, True)
     return plan
 
 
@@ -132,7 +136,7 @@ def pack(docs: DataFrame, capacity: int = 1024, vocabulary_path: str | None = No
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_task.select("length", "task", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("rank_before"))
     counts = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    plan = np.array(plan_packing(counts, capacity), np.int64).reshape(-1, 4)
+    plan = np.array(plan_packing(counts, capacity), np.int64).reshape(-1, 5)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     keys = plan[:, 0] * _RANKS + plan[:, 1]
     ranked = pieces.join(ranks, ["length", "task"]).select(
@@ -144,7 +148,8 @@ def pack(docs: DataFrame, capacity: int = 1024, vocabulary_path: str | None = No
         for batch in batches:
             rank, length = batch.column("rank").to_numpy(), batch.column("length").to_numpy()
             at = np.searchsorted(keys, length * _RANKS + rank, "right") - 1
-            places = [pa.array(plan[at, 2] + rank - plan[at, 1]), pa.array(plan[at, 3])]
+            bin_no, in_bin = np.divmod(rank - plan[at, 1], plan[at, 4])
+            places = [pa.array(plan[at, 2] + bin_no), pa.array(plan[at, 3] + in_bin * length)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *places], schema.names)
 
     return ranked.mapInArrow(place, schema)
