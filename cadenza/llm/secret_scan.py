@@ -82,11 +82,15 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 @dataclass
 class SecretModel:
-    """What the features of a candidate need, and the forest over them."""
+    """What the features of a candidate need, and the forest over them.
+
+    Without a forest, all candidates have the score ``constant``.
+    """
 
     dictionary: frozenset[str]
     follows: np.ndarray
     forest: RandomForestClassificationModel | None = None
+    constant: float = 0.0
 
 
 def _kind(letter: str) -> int:
@@ -135,7 +139,8 @@ def fit_secrets(findings: DataFrame) -> SecretModel:
 
     Reads about ``FIT_FINDINGS`` of them at most, picked by a hash. Words around
     the findings make the dictionary and the usual order of letters. Findings
-    without a label or a candidate are left out; at least one must remain.
+    without a label or a candidate are left out. If all that remain are secrets,
+    so is every candidate; if none is, or none remains, no candidate is.
     """
     prepare(findings.sparkSession)
     findings = findings.where("is_secret is not null and candidate <> ''")
@@ -150,6 +155,10 @@ def fit_secrets(findings: DataFrame) -> SecretModel:
         np.add.at(follows, (codes[:-1], codes[1:]), n)
     model = SecretModel(frozenset(w for w, _ in words.most_common(DICTIONARY_WORDS)), np.log(follows / follows.sum(axis=1, keepdims=True)))
     rows = _with_features(findings.select("path", "candidate", "before", "after", F.col("is_secret").cast("double").alias("label")), model)
+    known = {row["label"] for row in rows.select("label").distinct().collect()}
+    if len(known) < 2:
+        model.constant = max(known, default=0.0)
+        return model
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7)
     model.forest = forest.fit(rows.select("features", "label"))
     return model
@@ -157,6 +166,8 @@ def fit_secrets(findings: DataFrame) -> SecretModel:
 
 def score_candidates(found: DataFrame, model: SecretModel) -> DataFrame:
     """``found`` with ``score``, the share of the forest that takes a candidate for a secret."""
+    if model.forest is None:
+        return found.withColumn("score", F.lit(model.constant))
     scored = model.forest.transform(_with_features(found, model))
     score = F.get(vector_to_array("probability"), F.lit(1))
     return scored.select(*found.columns, F.coalesce(score, F.lit(0.0)).alias("score"))
