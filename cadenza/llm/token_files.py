@@ -10,8 +10,11 @@ did not ask for, and columns that it did not ask for are never read.
 from __future__ import annotations
 
 import os
+import string
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,32 +30,52 @@ from cadenza.llm.storage import prepare
 END_OF_DOCUMENT = 1
 DEFAULT_FILE = "word_bpe_49k.json"
 #: Letters of text whose ids a task remembers before it starts afresh.
-REMEMBERED_LETTERS = 8 << 20
+REMEMBERED_LETTERS = 4 << 20
+#: Marks that are ids of their own after one of these letters.
+MARKS, LETTERS = frozenset(".,;:!?"), frozenset(string.ascii_letters)
 
 
 class ChunkEncoder:
-    """Ids of whole texts, put together from those of their chunks.
+    """Ids of whole texts, put together from those of their words.
 
-    For a vocabulary that drops white space, a text's ids are those of the
-    chunks between its white space, one after another. A corpus repeats most of
-    its chunks, so each one is encoded once and remembered.
+    For a vocabulary that drops white space and case, a text's ids are those of
+    the chunks between its white space, one after another. A corpus repeats most
+    of its words, so each one is encoded once and remembered, whatever its case
+    and the mark behind it.
     """
 
     def __init__(self, vocabulary: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.marks = {mark: self._packed(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ("", *MARKS)}
         self.known: dict[str, bytes] = {}
         self.letters = 0
 
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        # A run of letters a-z passes through the other steps unchanged, so the merges alone decide.
+        model, others = self.tokenizer.model, []
+        for word in words:
+            if word.isascii() and word.isalpha():
+                self.known[word] = self._packed([token.id for token in model.tokenize(word)])
+            else:
+                others.append(word)
+            self.letters += len(word)
+        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = self._packed(encoded.ids)
+
     def _chunk_ids(self, chunks: list[str]) -> list[bytes]:
         if self.letters > REMEMBERED_LETTERS:
             self.known, self.letters = {}, 0
-        new = [chunk for chunk in chunks if chunk not in self.known]
-        for chunk, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[chunk] = np.array(encoded.ids, "<u4").tobytes()
-            self.letters += len(chunk)
-        return [self.known[chunk] for chunk in chunks]
+        words = [chunk[:-1] if chunk[-1:] in MARKS and chunk[-2:-1] in LETTERS else chunk for chunk in chunks]
+        marks = [chunk[len(word) :] for chunk, word in zip(chunks, words, strict=True)]
+        words = [word.lower() if word.isascii() else word for word in words]
+        self._learn({word for word in words if word not in self.known})
+        return [self.known[word] + self.marks[mark] for word, mark in zip(words, marks, strict=True)]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column, ``end`` after each text, and where each text begins; null is empty."""
@@ -72,6 +95,12 @@ class ChunkEncoder:
         return ids, np.concatenate(([0], np.cumsum(size)[last + np.arange(len(last))]))
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: bytes) -> ChunkEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return ChunkEncoder(vocabulary)
+
+
 def write_token_ids(
     docs: DataFrame,
     path: str,
@@ -88,8 +117,8 @@ def write_token_ids(
     The columns named in ``keep`` are stored in a struct ``about``, so their
     names may clash with any other; further columns are left out. An empty table
     gives files without rows. ``row_group_bytes`` and ``page_rows`` bound what a
-    selective read has to fetch. The vocabulary must drop white space; its
-    default is the one in the folder that TOKENIZER_DIR names.
+    selective read has to fetch. The vocabulary must drop white space and
+    case; its default is the one in the folder that TOKENIZER_DIR names.
     """
     prepare(docs.sparkSession)
     with open(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE), "rb") as file:
@@ -101,7 +130,7 @@ def write_token_ids(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Partitions of a sorted table are numbered in its order.
-        file_no, written_before, encoder = TaskContext.get().partitionId(), 0, ChunkEncoder(vocabulary)
+        file_no, written_before, encoder = TaskContext.get().partitionId(), 0, _encoder(vocabulary)
         for batch in batches:
             ids, at = encoder.encode(batch.column("text"), end)
             columns = [pa.array(np.full(len(batch), file_no, np.int32)), pa.array(at[:-1] + written_before), pa.array(np.diff(at))]
