@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import ann as ann_ops
 from cadenza.operators import audio as audio_ops
+from cadenza.operators import collaborative as collab_ops
 from cadenza.operators import catalogue as cat_ops
 from cadenza.operators import playlists as pl_ops
 from cadenza.operators import replies as reply_ops
@@ -30,6 +31,7 @@ from cadenza.operators import search as search_ops
 from cadenza.operators import sentiment as sent_ops
 from cadenza.operators import similarity as sim_ops
 from cadenza.operators import summary as summary_ops
+from cadenza.operators import together as together_ops
 from cadenza.operators import harvest as harvest_ops
 from cadenza.operators import lookups as lookup_ops
 from cadenza.plans import catalogue as cat_plan
@@ -322,6 +324,28 @@ def recommend_for_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim_ops.recommend_from_profiles(vectors, profiles, key="pid", pool=15, k=10)
 
 
+def tracks_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every track, the ten tracks that share the most current playlists with it."""
+    current = pl_ops.current_playlists(_tables(spark, data_dir, "playlists"))
+    return together_ops.played_together(materialize(together_ops.playlist_pairs(current)))
+
+
+def train_playlist_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten further tracks per current playlist, learned from what playlists hold.
+
+    The run's folder keeps the trained model and a report: how many of the
+    tracks that were withheld from the training are among the recommended ones.
+    """
+    run = run_folder(spark, "playlist_recommender")
+    pairs, withheld = map(materialize, collab_ops.split_playlists(pl_ops.current_playlists(_tables(spark, data_dir, "playlists"))))
+    collab_ops.fit_playlists(pairs).save(f"{run}/model")
+    model = collab_ops.PlaylistModel.load(spark, f"{run}/model")
+    write_table(collab_ops.recommend_tracks(model, collab_ops.find_candidates(pairs)), f"{run}/recommended")
+    recommended = spark.read.parquet(f"{run}/recommended")
+    write_table(collab_ops.recovery_report(recommended, withheld, pairs), f"{run}/report")
+    return recommended
+
+
 def evaluate_playlist_continuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out hits of ten recommendations per current playlist."""
     entries = spark.read.parquet(catalogue_for(spark, data_dir).playlist_tracks)

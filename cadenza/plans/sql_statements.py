@@ -306,6 +306,22 @@ CURRENT_PLAYLISTS_SQL = """
 SELECT * FROM playlists QUALIFY row_number() OVER (PARTITION BY pid ORDER BY modified_at DESC) = 1
 """
 
+TRACKS_TOGETHER_SQL = """
+WITH current_playlists AS (
+  SELECT * FROM playlists QUALIFY row_number() OVER (PARTITION BY pid ORDER BY modified_at DESC) = 1
+),
+held AS (
+  SELECT DISTINCT pid, track_uri FROM (SELECT pid, unnest(tracks).track_uri AS track_uri FROM current_playlists)
+  WHERE nullif(regexp_extract(track_uri, '([\\p{L}\\p{Nd}_]+)\\z', 1), '') IS NOT NULL
+),
+counts AS (
+  SELECT a.track_uri, b.track_uri AS other_uri, count(*) AS shared
+  FROM held a JOIN held b ON a.pid = b.pid AND a.track_uri <> b.track_uri GROUP BY ALL
+)
+SELECT track_uri, CAST(row_number() OVER (PARTITION BY track_uri ORDER BY shared DESC, other_uri) AS INTEGER) AS rank, other_uri, shared
+FROM counts QUALIFY rank <= 10
+"""
+
 POPULAR_TRACKS_SQL = (
     _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES)
     + """,
@@ -509,6 +525,7 @@ SQL_BY_JOB = {
     "encode_recommend_replies": RECOMMEND_REPLIES_SQL,
     "catalogue_summary": CATALOGUE_SUMMARY_SQL,
     "popular_tracks": POPULAR_TRACKS_SQL,
+    "tracks_played_together": TRACKS_TOGETHER_SQL,
     "build_playlist_tracks": PLAYLIST_TRACKS_SQL,
     "flatten_tracks": FLATTEN_TRACKS_SQL,
     "current_playlists": CURRENT_PLAYLISTS_SQL,
