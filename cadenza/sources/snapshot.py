@@ -39,6 +39,16 @@ COMMITS_SCHEMA = T.StructType(
 )
 
 
+def new_version() -> str:
+    """An id for a new version; later ones sort behind earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make a completely written version visible to readers of ``root``."""
+    spark.createDataFrame([(version, time.time_ns())], COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
+
+
 def save_snapshot(vectors: DataFrame, stats_rows: list[tuple], root: str) -> str:
     """Write ``vectors`` and their fit statistics as a new version and commit it.
 
@@ -47,13 +57,11 @@ def save_snapshot(vectors: DataFrame, stats_rows: list[tuple], root: str) -> str
     Returns the version id.
     """
     spark = vectors.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     base = f"{root}/versions/{version}"
     vectors.write.mode("overwrite").parquet(f"{base}/vectors")
     spark.createDataFrame(stats_rows, STATS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/stats")
-    spark.createDataFrame([(version, time.time_ns())], COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{root}/_commits"
-    )
+    commit_version(spark, root, version)
     return version
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import regex
 
 from cadenza.plans import jobs
@@ -56,3 +58,24 @@ def test_invalid_patterns_are_reported_not_fatal(spark):
     assert literal == [(4, "t2")]
     uni = spark.createDataFrame([(9, "écho")], "query_id bigint, query string")
     assert [r.id for r in search_songs(songs, uni).collect()] == ["t1"]
+
+
+def test_plain_text_finds_what_its_pattern_finds(spark):
+    """Invented names and texts with characters whose case changes in unusual ways."""
+    from pyspark.sql import functions as F
+
+    from cadenza.operators.search import java_pattern, match_plain
+
+    rng = random.Random(4)
+    letters = "aAßẞsSſiIİıkKΣσςǅé𐐀𐐨.*ŉµ "
+    name = lambda most: None if rng.random() < 0.05 else "".join(rng.choices(letters, k=rng.randint(0, most)))
+    songs = [(f"t{i}", name(12), name(6)) for i in range(1500)] + [("long", "x" * 5000 + "Straße", None)]
+    texts = {t for t in (name(4) for _ in range(400)) if t and len(t) >= 3} | {"STRAßE", "nowhere", r"a\Ek"}
+    songs = spark.createDataFrame(songs, "id string, track_name string, artist_name string")
+    texts = spark.createDataFrame([(t,) for t in texts], "query string")
+    pattern = java_pattern(F.col("query"), literal=True)
+    expected = songs.join(texts, F.regexp_like("track_name", pattern) | F.regexp_like("artist_name", pattern)).select("id", "query").collect()
+    plain = match_plain(songs, texts)
+    got = plain.select("id", "query").collect()
+    assert len(expected) > 100 and sorted(map(tuple, got)) == sorted(map(tuple, expected))
+    assert "NestedLoop" not in plain._jdf.queryExecution().toString()
