@@ -112,10 +112,11 @@ def scale_audio_features(
     """Min-max scale the nine features and one-hot encode key and mode.
 
     The widths are pinned (11 and 1 by default) so that every vector has the
-    same length whatever the fitted widths are.
+    same length whatever the fitted widths are. Bounds that were fitted on no
+    record are null.
     """
     scaled = [
-        min_max_scale(F.col(c), F.lit(float(lo)), F.lit(float(hi))).alias(out)
+        min_max_scale(F.col(c), F.lit(lo).cast("double"), F.lit(hi).cast("double")).alias(out)
         for (c, out) in zip(AUDIO_FEATURES, SCALED_COLUMNS)
         for lo, hi in [stats.bounds[c]]
     ]

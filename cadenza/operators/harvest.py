@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.text import extract_track_id
 from cadenza.schemas import AUDIO_RECORD
+from cadenza.session import materialize
 
 BATCH_SIZE = 100  # ids per service call
 SHARD_ROWS = 500_000  # ids numbered within one window partition
+TRIES = 4  # calls for an id in one go while they fail
 
 AUDIO_RECORD_DDL = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in AUDIO_RECORD.fields)
 REPLY_SCHEMA = f"shard int, batch_no bigint, ids array<string>, records array<struct<{AUDIO_RECORD_DDL}>>, error string"
@@ -41,13 +43,15 @@ def pack_batches(ids: DataFrame, batch_size: int = BATCH_SIZE, shard_rows: int =
 
     Ids are spread over shards by hash, and numbered within their shard, so no
     global sort or single task sees all ids; only the last batch of each shard
-    can be short. ``batch_no`` is unique across shards.
+    can be short. ``batch_no`` is unique across shards. ``ids`` may say in
+    ``attempt`` how often an id is asked for with this call.
     """
     shards = max(1, math.ceil(ids.count() / shard_rows))
     keyed = ids.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     rn = F.row_number().over(Window.partitionBy("shard").orderBy("id"))
     local = F.floor((rn - 1) / batch_size)
-    return keyed.select("id", "shard", (local * shards + F.col("shard")).cast("bigint").alias("batch_no"))
+    attempt = ["attempt"] if "attempt" in ids.columns else []
+    return keyed.select("id", "shard", (local * shards + F.col("shard")).cast("bigint").alias("batch_no"), *attempt)
 
 
 def plan_feature_fetch(playlists: DataFrame, audio: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -56,8 +60,14 @@ def plan_feature_fetch(playlists: DataFrame, audio: DataFrame, batch_size: int =
 
 
 def batch_requests(plan: DataFrame) -> DataFrame:
-    """One row per batch: ``(shard, batch_no, ids)`` with ids in order."""
-    return plan.groupBy("shard", "batch_no").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    """One row per batch: ``(shard, batch_no, ids)`` with ids in order.
+
+    ``attempts`` goes with them if the plan has it, one for each id.
+    """
+    if "attempt" not in plan.columns:
+        return plan.groupBy("shard", "batch_no").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    batches = plan.groupBy("shard", "batch_no").agg(F.array_sort(F.collect_list(F.struct("id", "attempt"))).alias("asked"))
+    return batches.select("shard", "batch_no", F.col("asked.id").alias("ids"), F.col("asked.attempt").alias("attempts"))
 
 
 def fetch_audio_features(
@@ -87,7 +97,7 @@ def fetch_audio_features(
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield frame.assign(records=records, error=errors)
 
-    return batches.repartition(concurrency).mapInPandas(call, REPLY_SCHEMA)
+    return batches.select("shard", "batch_no", "ids").repartition(concurrency).mapInPandas(call, REPLY_SCHEMA)
 
 
 def drop_missing_features(replies: DataFrame) -> DataFrame:
@@ -101,6 +111,27 @@ def failed_batches(replies: DataFrame) -> DataFrame:
     return replies.where(F.col("error").isNotNull()).select("shard", "batch_no", "ids", "error")
 
 
+def ask_until_answered(
+    ids: DataFrame, lookup: Callable[[DataFrame], DataFrame], tries: int = TRIES
+) -> tuple[DataFrame, DataFrame]:
+    """Look ``ids(id, attempt)`` up in batches, and those of failed calls again, up to ``tries`` times.
+
+    ``lookup`` turns batches into replies. Returns all replies and what is still
+    open: ``(id, attempt, error)`` with the number of calls made for the id so
+    far. Replies are kept once received, so no call is repeated to recompute them.
+    """
+    asked, replies = ids, None
+    for _ in range(tries):
+        received = materialize(lookup(batch_requests(pack_batches(asked))))
+        replies = received if replies is None else replies.unionByName(received)
+        errors = received.where(F.col("error").isNotNull()).select(F.explode("ids").alias("id"), "error")
+        failed = materialize(errors.join(asked, "id").select("id", "attempt", "error"))
+        if failed.isEmpty():
+            break
+        asked = failed.select("id", (F.col("attempt") + 1).alias("attempt"))
+    return replies, failed
+
+
 def lookup_from_table(batches: DataFrame, records: DataFrame) -> DataFrame:
     """Answer lookup batches from a mirrored table of feature records.
 

@@ -8,11 +8,15 @@ error answers it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import extract_track_id
 from cadenza.operators.audio import complete_audio
+from cadenza.schemas import AUDIO_RECORD
+
+#: The error of a call that the log doesn't have.
+NO_REPLY = "no reply"
 
 
 def lookup_calls(replies: DataFrame) -> DataFrame:
@@ -44,6 +48,26 @@ def lookup_status(calls: DataFrame) -> DataFrame:
     )
 
 
+def replay_calls(batches: DataFrame, replies: DataFrame) -> DataFrame:
+    """Answer lookup batches with what the log has for each id's call of that number.
+
+    ``batches`` has ``shard, batch_no, ids, attempts``. The ids of a batch that
+    the same logged call answered share a reply, with its records in the order
+    of ``ids`` or its error. Ids without a further call get the error ``NO_REPLY``.
+    """
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("reply_id"))
+    calls = replies.select("reply_id", "error", "records", F.explode(F.array_distinct("ids")).alias("id")).where(F.col("id").isNotNull())
+    found = F.get(F.filter("records", lambda r: r["id"] == F.col("id")), F.lit(0))
+    record = F.when(found.isNotNull(), F.struct(*(found[name].alias(name) for name in AUDIO_RECORD.fieldNames())))
+    logged = calls.select("id", nth.alias("attempt"), "reply_id", "error", record.alias("record"))
+    asked = batches.select("shard", "batch_no", F.explode(F.arrays_zip("ids", "attempts")).alias("a")).select(
+        "shard", "batch_no", F.col("a.ids").alias("id"), F.col("a.attempts").alias("attempt")
+    )
+    answered = asked.join(logged, ["id", "attempt"], "left").withColumn("error", F.when(F.col("reply_id").isNull(), NO_REPLY).otherwise(F.col("error")))
+    grouped = answered.groupBy("shard", "batch_no", "reply_id", "error").agg(F.array_sort(F.collect_list(F.struct("id", "record"))).alias("r"))
+    return grouped.select("shard", "batch_no", F.col("r.id").alias("ids"), F.when(F.col("error").isNull(), F.col("r.record")).alias("records"), "error")
+
+
 def retried_lookups(ids: DataFrame, replies: DataFrame) -> DataFrame:
     """The ids whose first lookup failed, after asking again until one call answers.
 

@@ -61,7 +61,7 @@ class TrackFeatures:
 
     def stats_rows(self) -> list[tuple]:
         return [
-            (name, float(lo), float(hi), self.stats.key_width, self.stats.mode_width)
+            (name, None if lo is None else float(lo), None if hi is None else float(hi), self.stats.key_width, self.stats.mode_width)
             for name, lo, hi in self.stats.bounds_rows()
         ]
 

@@ -149,22 +149,30 @@ def plan_feature_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest_ops.plan_feature_fetch(t["playlists"], t["audio_features"])
 
 
+def _asked_ids(playlists: DataFrame) -> DataFrame:
+    return harvest_ops.dump_track_ids(playlists).withColumn("attempt", F.lit(1))
+
+
 def fetch_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up every dump id in batches of 100 against the mirrored feature
-    records; one reply row per batch, with its records or its error."""
-    t = _tables(spark, data_dir, "playlists", "audio_features")
-    batches = harvest_ops.batch_requests(harvest_ops.pack_batches(harvest_ops.dump_track_ids(t["playlists"])))
-    return harvest_ops.lookup_from_table(batches, t["audio_features"])
+    """Ask once for every dump id, in batches of 100; the logged replies of the
+    feature service answer, with their records or their errors."""
+    t = _tables(spark, data_dir, "playlists", "feature_replies")
+    batches = harvest_ops.batch_requests(harvest_ops.pack_batches(_asked_ids(t["playlists"])))
+    return lookup_ops.replay_calls(batches, t["feature_replies"])
 
 
 def harvest_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch features for every dump id in batches and append the usable
-    records to a feature store; returns the store read back."""
+    """Fetch features for every dump id in batches, ask again where a call
+    failed, and append the usable records to a feature store; returns the store
+    read back. The ids still open are written beside it."""
+    t = _tables(spark, data_dir, "playlists", "feature_replies")
     run = run_folder(spark, "harvest")
-    replies_path, store = f"{run}/replies", f"{run}/audio_features"
-    write_table(fetch_audio_features(spark, data_dir), replies_path)
-    write_table(harvest_ops.drop_missing_features(spark.read.parquet(replies_path)), store, mode="append")
-    return spark.read.parquet(store)
+    replies, failed = harvest_ops.ask_until_answered(
+        materialize(_asked_ids(t["playlists"])), lambda batches: lookup_ops.replay_calls(batches, t["feature_replies"])
+    )
+    write_table(failed, f"{run}/open")
+    write_table(harvest_ops.drop_missing_features(replies), f"{run}/audio_features", mode="append")
+    return spark.read.parquet(f"{run}/audio_features")
 
 
 def retry_failed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,9 +501,9 @@ def ingest_playlist_dump_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_feature_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest features as dump files land, fetching only ids not seen before."""
     run = run_folder(spark, "stream_harvest")
-    mirror = _tables(spark, data_dir, "audio_features")
+    log = _tables(spark, data_dir, "feature_replies")
     known = spark.createDataFrame([], "id string")
     return harvest_stream.harvest_to_completion(
-        spark, _stream_path(data_dir, "playlists"), known, lambda batches: harvest_ops.lookup_from_table(batches, mirror),
+        spark, _stream_path(data_dir, "playlists"), known, lambda batches: lookup_ops.replay_calls(batches, log),
         f"{run}/out", f"{run}/checkpoint",
     )

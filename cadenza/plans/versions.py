@@ -30,13 +30,12 @@ _COMMITS = "input string, root string, version string, committed_at long"
 def input_state(spark: SparkSession, data_dir: str, variant: str = "") -> str:
     """A text that changes when a file of the input tables is added, replaced or removed.
 
-    Reads file names, sizes and times only. ``variant`` sets apart builds that
-    use a chosen part of the same files.
+    Lists the files with their sizes and times and reads none of them.
+    ``variant`` sets apart builds that use a chosen part of the same files.
     """
     files = [
-        spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-        .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        .distinct()
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{data_dir.rstrip('/')}/{name}.parquet")
+        .select("path", "length", "modificationTime")
         for name in INPUTS
     ]
     row = reduce(DataFrame.unionAll, files).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
@@ -48,7 +47,7 @@ def _commits(spark: SparkSession) -> str:
 
 
 def find_version(spark: SparkSession, state: str) -> CatalogueOutput | None:
-    """The newest complete version built from this input state, if any."""
+    """The newest complete version built from this input state, if its tables are still there."""
     try:
         commits = spark.read.schema(_COMMITS).parquet(_commits(spark))
     except AnalysisException as error:
@@ -56,7 +55,17 @@ def find_version(spark: SparkSession, state: str) -> CatalogueOutput | None:
             raise
         return None  # nothing built yet
     newest = commits.where(F.col("input") == state).agg(F.max_by(F.struct("root", "version"), "committed_at")).first()[0]
-    return CatalogueOutput(newest["root"], newest["version"]) if newest else None
+    return CatalogueOutput(newest["root"], newest["version"]) if newest and _is_stored(spark, newest["root"], newest["version"]) else None
+
+
+def _is_stored(spark: SparkSession, root: str, version: str) -> bool:
+    try:
+        load_snapshot(spark, CatalogueOutput(root).snapshot, version)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
 
 def build_version(spark: SparkSession, data_dir: str, state: str, audio: DataFrame | None = None) -> CatalogueOutput:

@@ -6,6 +6,10 @@ the checkpointed state store, so a micro-batch looks up only its own ids;
 ids already in the feature store are skipped too. The rest are packed into
 batches of 100 and looked up, and the usable records are written to the
 micro-batch's own partition of the store.
+
+Ids of failed calls are asked for again at once, a few times. What is still
+open then is written down with the number of calls made, and the next
+micro-batch asks for it again, also when it runs after a restart.
 """
 
 from __future__ import annotations
@@ -19,9 +23,12 @@ from pyspark.sql import types as T
 from cadenza.functions.text import extract_track_id
 from cadenza.operators import harvest
 from cadenza.schemas import AUDIO_RECORD, PLAYLISTS
-from cadenza.streaming.common import run_to_completion, stream_source, write_batch
+from cadenza.session import materialize
+from cadenza.streaming.common import batch_path, run_to_completion, stream_source, write_batch
 
 FILES_PER_BATCH = 10
+MOST_CALLS = 20  # for one id; then it stays listed as failed
+_FAILED = "id string, attempt int, error string"
 _STORED = T.StructType([*AUDIO_RECORD.fields, T.StructField("batch_id", T.LongType())])
 
 
@@ -39,10 +46,10 @@ def start_feature_harvest(
     """Start the harvest query.
 
     ``known`` holds records fetched before the stream started; ``lookup``
-    turns lookup batches ``(shard, batch_no, ids)`` into replies (for example
-    :func:`harvest.fetch_audio_features` with a service client, or
+    turns lookup batches ``(shard, batch_no, ids, attempts)`` into replies (for
+    example :func:`harvest.fetch_audio_features` with a service client, or
     :func:`harvest.lookup_from_table`). Writes ``replies``, ``records`` and
-    ``failed`` under ``out_dir``.
+    ``failed``, the ids still open after each micro-batch, under ``out_dir``.
     """
     dump = stream_source(spark, source, PLAYLISTS, files_per_batch, file_glob)
     ids = (
@@ -53,12 +60,15 @@ def start_feature_harvest(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.join(known.select("id"), "id", "left_anti")
-        replies = lookup(harvest.batch_requests(harvest.pack_batches(fresh)))
+        asked = batch.join(known.select("id"), "id", "left_anti").select("id", F.lit(1).alias("attempt"))
+        if batch_id:
+            before = spark.read.schema(_FAILED).parquet(batch_path(f"{out_dir}/failed", batch_id - 1))
+            again = before.where(F.col("attempt") < MOST_CALLS).select("id", (F.col("attempt") + 1).alias("attempt"))
+            asked = asked.unionByName(again)
+        replies, failed = harvest.ask_until_answered(materialize(asked), lookup)
         write_batch(replies, f"{out_dir}/replies", batch_id)
-        stored = spark.read.parquet(f"{out_dir}/replies/batch_id={batch_id}")
-        write_batch(harvest.drop_missing_features(stored), f"{out_dir}/records", batch_id)
-        write_batch(harvest.failed_batches(stored), f"{out_dir}/failed", batch_id)
+        write_batch(harvest.drop_missing_features(replies), f"{out_dir}/records", batch_id)
+        write_batch(failed, f"{out_dir}/failed", batch_id)
 
     writer = ids.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:

@@ -202,4 +202,32 @@ def test_feature_harvest_stream_fetches_each_id_once(spark, sf_dir, scratch):
     batch_ids = {r.id for r in harvest.dump_track_ids(spark.read.parquet(f"{sf_dir}/playlists.parquet")).collect()}
     assert set(ids) == batch_ids
     stored = {r.id for r in spark.read.parquet(f"{out}/records").collect()}
-    assert stored == {r.id for r in jobs.harvest_audio_features(spark, sf_dir).collect()}
+    assert stored == batch_ids & {r.id for r in mirror.select("id").collect()}
+
+
+def test_failed_lookups_are_asked_again_also_after_a_restart(spark, sf_dir, scratch):
+    """Each run of the stream takes one more group of dump files, and each call gets the next logged reply."""
+    from cadenza.operators import harvest, lookups
+    from cadenza.streaming import harvest as harvest_stream
+
+    dump, log = pq.read_table(f"{sf_dir}/playlists.parquet"), spark.read.parquet(f"{sf_dir}/feature_replies.parquet")
+    half = dump.num_rows // 2
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _write_parts(dump, src, [list(range(half))])
+    known = spark.createDataFrame([], "id string")
+    replay = lambda batches: lookups.replay_calls(batches, log)
+    for part in range(5):
+        run_to_completion(harvest_stream.start_feature_harvest(spark, src, known, replay, out, ckpt))
+        # the last files bring no new ids, only another chance to ask
+        pq.write_table(dump.slice(half) if part == 0 else dump.slice(0, 1), os.path.join(src, f"more-{part}.parquet"))
+    ids = harvest.dump_track_ids(spark.read.parquet(f"{sf_dir}/playlists.parquet"))
+    outcomes = {r.id: r for r in lookups.retried_lookups(ids, log).collect()}
+    stored = [r.id for r in spark.read.parquet(f"{out}/records").collect()]
+    assert len(stored) == len(set(stored))
+    recovered = {i for i, r in outcomes.items() if r.outcome == "recovered"}
+    assert recovered and recovered <= set(stored)
+    assert not {i for i, r in outcomes.items() if r.outcome != "recovered"} & set(stored)
+    at_once = {r.id for r in jobs.harvest_audio_features(spark, sf_dir).collect()}
+    assert at_once <= set(stored)
+    still_open = {r.id for r in spark.read.parquet(f"{out}/failed").where("batch_id = 4").collect()}
+    assert {i for i, r in outcomes.items() if r.outcome == "failed"} <= still_open

@@ -42,3 +42,9 @@ def test_comparison_tells_added_removed_and_moved_tracks(spark, scratch):
     new = version("new", [("new", [1.0, 2.0]), ("same", [1.0, 2.0]), ("moved", [1.5, 1.0])])
     got = {tuple(r) for r in versions.compare_versions(spark, old, new).collect()}
     assert got == {("gone", "removed", None), ("new", "added", None), ("moved", "moved", 1.0)}
+
+
+def test_a_deleted_version_is_not_served(spark, scratch):
+    entry = [("made-up input", f"{scratch}/deleted", "v1", 1)]
+    spark.createDataFrame(entry, versions._COMMITS).write.mode("append").parquet(versions._commits(spark))
+    assert versions.find_version(spark, "made-up input") is None
