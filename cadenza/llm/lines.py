@@ -35,6 +35,11 @@ def _half_keys(line: Column, words: Column) -> Column:
     return F.when(words >= LEAST_WORDS, F.array(*halves))
 
 
+def _on_lines(text: Column | str, pick) -> Column:
+    """``pick(lines)`` of a text's lines, which are split once however often it refers to them."""
+    return F.get(F.transform(F.array(F.split(text, "\n")), pick), F.lit(0))
+
+
 def _within_one_word(a: Column, b: Column) -> Column:
     """Whether one insertion, deletion or replacement turns one word list into the other."""
     longer, shorter = F.when(F.size(a) >= F.size(b), a).otherwise(b), F.when(F.size(a) >= F.size(b), b).otherwise(a)
@@ -83,8 +88,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     paired_texts = marked(texts, F.col("doc_hash"), wanted.select("hash")).where("may_match")
     near = written(
         paired_texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("doc_hash") == F.col("hash")))
-        .select(F.split("text", "\n").alias("all_lines"), F.explode("wanted").alias("w"))
-        .select("w.line", F.get("all_lines", F.col("w.line_no")).alias("text"))
+        .select(F.explode(_on_lines("text", lambda all_lines: F.transform("wanted", lambda w: F.struct(w["line"], F.get(all_lines, w["line_no"]).alias("text"))))).alias("w"))
+        .select("w.line", "w.text")
         .distinct()
         .select("line", F.split("text", " ").alias("line_words")),
         "paired-lines",
@@ -151,7 +156,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = written(repeated_lines(docs).groupBy("doc_id", "doc_hash").agg(F.collect_set("line_no").alias("numbers")), "repeated-lines")
     packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("hash"))
     packed = marked(packed, F.col("hash"), gone.select(F.col("doc_hash").alias("hash")))
-    kept = F.filter(F.split("doc.text", "\n"), lambda _, i: ~F.array_contains("numbers", i))
+    left = lambda all_lines: F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "numbers")
+    kept = _on_lines("doc.text", lambda all_lines: F.transform(left(all_lines), lambda i: F.get(all_lines, i)))
     text = F.when(F.col("numbers").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("text")
     changed = packed.where("may_match").join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("doc_hash")), "left")
     return changed.select(*(text if name == "text" else F.col(f"doc.`{name}`") for name in docs.columns)).unionAll(
