@@ -1,4 +1,4 @@
-"""Reply assembly: details, cover art and the JSON envelopes."""
+"""Reply assembly: details, cover art and the JSON envelopes of requests and replies."""
 
 from __future__ import annotations
 
@@ -75,6 +75,11 @@ def collect_responses(rows: DataFrame, key: str, item: str, out: str) -> DataFra
     return rows.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias(out))
 
 
+def encode_requests(requests: DataFrame) -> DataFrame:
+    """``{"<request_id>":[ids]}`` per row of ``requests(request_id, ids)``, as the worker takes it."""
+    return requests.select("request_id", to_compact_json(F.create_map("request_id", "ids")).alias("body"))
+
+
 def encode_recommend_replies(recommendations: DataFrame, requests: DataFrame) -> DataFrame:
     """``{"playlist":[ids in rank order]}`` per request id, empty when none."""
     lists = recommendations.groupBy("request_id").agg(

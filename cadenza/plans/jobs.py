@@ -338,6 +338,22 @@ def tracks_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return together_ops.played_together(materialize(together_ops.playlist_pairs(current)))
 
 
+def recommend_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten tracks for each playlist title, from what playlists of that title hold."""
+    return together_ops.typical_tracks(pl_ops.current_playlists(_tables(spark, data_dir, "playlists")))
+
+
+def queue_playlist_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a request message for every current playlist to a queue folder; returns the messages."""
+    ids = F.filter(F.transform("tracks", lambda t: pl_ops.extract_track_id(t["track_uri"])), lambda i: i.isNotNull())
+    requests = pl_ops.current_playlists(_tables(spark, data_dir, "playlists")).select(
+        F.col("pid").cast("string").alias("request_id"), F.coalesce(ids, F.array().cast("array<string>")).alias("ids")
+    )
+    path = f"{run_folder(spark, 'request_queue')}/messages"
+    write_table(reply_ops.encode_requests(requests), path)
+    return spark.read.parquet(path)
+
+
 def train_playlist_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten further tracks per current playlist, learned from what playlists hold.
 

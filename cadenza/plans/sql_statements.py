@@ -322,6 +322,35 @@ SELECT track_uri, CAST(row_number() OVER (PARTITION BY track_uri ORDER BY shared
 FROM counts QUALIFY rank <= 10
 """
 
+TITLE_TRACKS_SQL = """
+WITH current_playlists AS (
+  SELECT pid, trim(regexp_replace(lower(name), '\\s+', ' ', 'g')) AS title, tracks
+  FROM playlists QUALIFY row_number() OVER (PARTITION BY pid ORDER BY modified_at DESC) = 1
+),
+held AS (
+  SELECT DISTINCT pid, title, track_uri FROM (SELECT pid, title, unnest(tracks).track_uri AS track_uri FROM current_playlists)
+  WHERE nullif(regexp_extract(track_uri, '([\\p{L}\\p{Nd}_]+)\\z', 1), '') IS NOT NULL
+),
+shares AS (
+  SELECT title, track_uri,
+         count(*) / (SELECT count(*) FROM current_playlists c WHERE c.title = h.title)
+         - (SELECT count(*) FROM held o WHERE o.track_uri = h.track_uri) / (SELECT count(*) FROM current_playlists) AS score
+  FROM held h GROUP BY title, track_uri
+)
+SELECT title, CAST(row_number() OVER (PARTITION BY title ORDER BY round(score, 9) DESC, track_uri) AS INTEGER) AS rank, track_uri, score
+FROM shares QUALIFY rank <= 10
+"""
+
+PLAYLIST_REQUESTS_SQL = """
+WITH current_playlists AS (
+  SELECT * FROM playlists QUALIFY row_number() OVER (PARTITION BY pid ORDER BY modified_at DESC) = 1
+)
+SELECT CAST(pid AS VARCHAR) AS request_id,
+       '{"' || pid || '":[' || array_to_string(['"' || i || '"' FOR i IN
+         [nullif(regexp_extract(t.track_uri, '([\\p{L}\\p{Nd}_]+)\\z', 1), '') FOR t IN coalesce(tracks, [])] IF i IS NOT NULL], ',') || ']}' AS body
+FROM current_playlists
+"""
+
 POPULAR_TRACKS_SQL = (
     _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES)
     + """,
@@ -526,6 +555,8 @@ SQL_BY_JOB = {
     "catalogue_summary": CATALOGUE_SUMMARY_SQL,
     "popular_tracks": POPULAR_TRACKS_SQL,
     "tracks_played_together": TRACKS_TOGETHER_SQL,
+    "recommend_by_title": TITLE_TRACKS_SQL,
+    "queue_playlist_requests": PLAYLIST_REQUESTS_SQL,
     "build_playlist_tracks": PLAYLIST_TRACKS_SQL,
     "flatten_tracks": FLATTEN_TRACKS_SQL,
     "current_playlists": CURRENT_PLAYLISTS_SQL,
