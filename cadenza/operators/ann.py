@@ -37,7 +37,8 @@ class IvfIndex:
     n_lists: int
 
 
-def _unit(features: F.Column) -> F.Column:
+def unit_vector(features: F.Column) -> F.Column:
+    """The vector at length 1; one without length stays as it is."""
     norm = F.sqrt(F.aggregate(features, F.lit(0.0), lambda acc, x: acc + x * x))
     return F.when(norm == 0, features).otherwise(F.transform(features, lambda x: x / norm))
 
@@ -46,7 +47,7 @@ def build_ivf_index(vectors: DataFrame, n_lists: int | None = None, seed: int =
     """Cluster the catalogue into lists; only the centroids reach the driver."""
     n_tracks = vectors.count()
     n_lists = n_lists or max(1, round(math.sqrt(n_tracks)))
-    unit = vectors.select("id", "features", array_to_vector(_unit(F.col("features"))).alias("v"))
+    unit = vectors.select("id", "features", array_to_vector(unit_vector(F.col("features"))).alias("v"))
     model = KMeans(
         k=n_lists, seed=seed, maxIter=max_iter, initMode="random", featuresCol="v", predictionCol="list_id"
     ).fit(unit)
