@@ -24,12 +24,16 @@ from cadenza.operators import ann as ann_ops
 from cadenza.operators import audio as audio_ops
 from cadenza.operators import collaborative as collab_ops
 from cadenza.operators import catalogue as cat_ops
+from cadenza.operators import moods as mood_ops
 from cadenza.operators import playlists as pl_ops
+from cadenza.operators import pruned as pruned_ops
 from cadenza.operators import replies as reply_ops
 from cadenza.operators import requests as req_ops
 from cadenza.operators import search as search_ops
 from cadenza.operators import sentiment as sent_ops
 from cadenza.operators import similarity as sim_ops
+from cadenza.operators import songs as song_ops
+from cadenza.operators import suggestions as suggest_ops
 from cadenza.operators import summary as summary_ops
 from cadenza.operators import together as together_ops
 from cadenza.operators import harvest as harvest_ops
@@ -38,6 +42,8 @@ from cadenza.plans import catalogue as cat_plan
 from cadenza.plans import evaluation
 from cadenza.plans import serving
 from cadenza.plans import versions
+from cadenza.schemas import SCALED_COLUMNS, VECTOR_COLUMNS
+from cadenza.streaming import charts
 from cadenza.streaming import harvest as harvest_stream
 from cadenza.streaming import playlists as playlist_stream
 from cadenza.streaming import recommendations as rec_stream
@@ -48,6 +54,10 @@ from cadenza.sources.tables import read_tables, write_table
 
 TRACK_URL_PREFIX = "https://tracks.example.invalid/track/"
 
+#: From this many pairs of profiles and tracks on, those that can't matter are left out.
+PRUNED_PAIRS = 20_000_000_000
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str):
     t = read_tables(spark, data_dir, *names)
     return t if len(names) > 1 else t[names[0]]
@@ -329,7 +339,16 @@ def recommend_for_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     vectors = _vectors(spark, data_dir)
     profiles = materialize(sim_ops.playlist_profiles(seeds, vectors, key="pid"))
-    return sim_ops.recommend_from_profiles(vectors, profiles, key="pid", pool=15, k=10)
+    best = _pruned_candidates(spark, data_dir, vectors, profiles, "pid")
+    return sim_ops.recommend_from_profiles(vectors, profiles, key="pid", pool=15, k=10, candidates=best)
+
+
+def _pruned_candidates(spark: SparkSession, data_dir: str, vectors: DataFrame, profiles: DataFrame, key: str) -> DataFrame | None:
+    """Every profile's best 15 tracks by way of the index, or None where scoring all pairs takes less time than
+    building it. The recommendations are the same either way."""
+    if vectors.count() * profiles.count() < PRUNED_PAIRS:
+        return None
+    return pruned_ops.pruned_candidates(index_for(spark, data_dir), profiles, key, pool=15)
 
 
 def tracks_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,6 +357,18 @@ def tracks_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return together_ops.played_together(materialize(together_ops.playlist_pairs(current)))
 
 
+def merge_same_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song of every track in the current playlists: one song often has several URIs."""
+    current = pl_ops.current_playlists(_tables(spark, data_dir, "playlists"))
+    return song_ops.merge_same_songs(pl_ops.flatten_tracks(current))
+
+
+def group_tracks_by_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalogue track in one of twenty moods, by its nine audio features alone."""
+    sound = F.array(*(F.col("features")[VECTOR_COLUMNS.index(name)] for name in SCALED_COLUMNS))
+    return mood_ops.group_by_mood(_vectors(spark, data_dir).select("id", sound.alias("sound")))
+
+
 def recommend_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten tracks for each playlist title, from what playlists of that title hold."""
     return together_ops.typical_tracks(pl_ops.current_playlists(_tables(spark, data_dir, "playlists")))
@@ -382,7 +413,8 @@ def similar_tracks_all(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = vectors.select(
         F.col("id").alias("source_id"), F.col("features").alias("profile"), F.array("id").alias("seed_ids")
     )
-    recs = sim_ops.recommend_from_profiles(vectors, profiles, key="source_id", pool=15, k=10)
+    best = _pruned_candidates(spark, data_dir, vectors, profiles, "source_id")
+    recs = sim_ops.recommend_from_profiles(vectors, profiles, key="source_id", pool=15, k=10, candidates=best)
     return recs.select(F.col("source_id").alias("id"), "rank", F.col("id").alias("similar_id"), "sim")
 
 
@@ -468,6 +500,11 @@ def search_songs_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggest_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest title or artist for every search that finds nothing."""
+    return suggest_ops.suggest_searches(_song_info(spark, data_dir), _tables(spark, data_dir, "search_requests"))
+
+
 def validate_search_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searchable queries that are not valid patterns."""
     return search_ops.validate_search_patterns(_tables(spark, data_dir, "search_requests"))
@@ -496,6 +533,12 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_top_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tracks of each week that most requests name, counted from the request log as a stream."""
+    run = run_folder(spark, "weekly_top_seeds")
+    return charts.chart_to_completion(spark, _stream_path(data_dir, "recommend_requests"), f"{run}/counts", f"{run}/checkpoint")
+
+
 def stream_search_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the search log as a stream of queries against one song_info snapshot."""
     run = run_folder(spark, "stream_search_songs")

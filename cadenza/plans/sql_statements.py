@@ -210,6 +210,19 @@ SCALED_AUDIO_SQL = (
 
 DECODE_REQUESTS_SQL = _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES, REQUESTS_CTES) + "\nSELECT * FROM decoded"
 
+# Ten seeds in the most requests of each week; weeks begin on Monday.
+WEEKLY_SEEDS_SQL = (
+    _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES, REQUESTS_CTES)
+    + """,
+weekly AS (
+  SELECT CAST(date_trunc('week', m.received_at) AS DATE) AS week, s.id, count(DISTINCT s.request_id) AS requests
+  FROM decoded d JOIN recommend_requests m USING (msg_offset) JOIN seeds s USING (request_id)
+  GROUP BY 1, 2
+)
+SELECT week, CAST(row_number() OVER (PARTITION BY week ORDER BY requests DESC, id) AS INTEGER) AS rank, id, requests
+FROM weekly QUALIFY rank <= 10"""
+)
+
 CLEAN_SEEDS_SQL = _with(PLAYLIST_TRACKS_CTES, TRACK_FEATURES_CTES, REQUESTS_CTES) + "\nSELECT * FROM seeds"
 
 UNKNOWN_SEEDS_SQL = (
@@ -544,6 +557,7 @@ FROM counts"""
 SQL_BY_JOB = {
     "evaluate_playlist_continuation": CONTINUATION_SQL,
     "stream_recommendations": RECOMMEND_SQL,
+    "weekly_top_seeds": WEEKLY_SEEDS_SQL,
     "ingest_playlist_dump_stream": PLAYLIST_TRACKS_SQL,
     "reject_malformed_requests": MALFORMED_REQUESTS_SQL,
     "search_songs_literal": LITERAL_SEARCH_SQL,

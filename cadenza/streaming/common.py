@@ -61,9 +61,10 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(root).drop("batch_id")
 
 
-def run_to_completion(query) -> None:
-    """Block until an available-now query has processed everything, then
-    surface its failure, if any."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_to_completion(*queries) -> None:
+    """Block until available-now queries have processed everything, then
+    surface a failure, if any."""
+    for query in queries:
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()

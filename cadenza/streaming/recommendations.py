@@ -36,7 +36,7 @@ def _earliest_delivery(key: tuple, frames: Iterator[pd.DataFrame], state: GroupS
         yield earliest
 
 
-def _decode_stream(messages: DataFrame) -> DataFrame:
+def decode_stream(messages: DataFrame) -> DataFrame:
     entry = decode_first_entry("body")
     return messages.select(
         "msg_offset",
@@ -47,6 +47,19 @@ def _decode_stream(messages: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(decoded: DataFrame, columns: str) -> DataFrame:
+    """The decodable requests of a stream, each once: its earliest delivery, however often it comes again.
+
+    ``columns`` names and types those to keep; ``request_id`` and ``msg_offset`` are among them.
+    """
+    valid = decoded.where(F.col("request_id").isNotNull() & F.col("elements").isNotNull())
+    return (
+        valid.select(*(c.split()[0] for c in columns.split(", ")))
+        .groupBy("request_id")
+        .applyInPandasWithState(_earliest_delivery, columns, "answered boolean", "append", GroupStateTimeout.NoTimeout)
+    )
+
+
 def start_recommendation_stream(
     spark: SparkSession,
     source: str | DataFrame,
@@ -59,7 +72,7 @@ def start_recommendation_stream(
     available_now: bool = True,
     file_glob: str | None = None,
 ):
-    """Start the serving query; returns the ``StreamingQuery``.
+    """Start serving; returns two streaming queries, one for the replies and one for the rejects.
 
     Every request id ever answered is remembered, so a redelivery is dropped
     however late it comes. ``source`` is a folder of Parquet files, or any
@@ -72,13 +85,8 @@ def start_recommendation_stream(
     """
     if isinstance(source, str):
         source = stream_source(spark, source, RECOMMEND_REQUESTS, max_files_per_trigger, file_glob)
-    decoded = _decode_stream(source)
-    valid = decoded.where(F.col("request_id").isNotNull() & F.col("elements").isNotNull())
-    firsts = (
-        valid.select("request_id", "msg_offset", "elements")
-        .groupBy("request_id")
-        .applyInPandasWithState(_earliest_delivery, _REQUESTS, "answered boolean", "append", GroupStateTimeout.NoTimeout)
-    )
+    decoded = decode_stream(source)
+    firsts = first_deliveries(decoded, _REQUESTS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # Written once, and read by the outer session, whose adaptive execution
@@ -106,17 +114,13 @@ def start_recommendation_stream(
     rejects = decoded.writeStream.foreachBatch(process_rejects).option("checkpointLocation", f"{checkpoint}/rejects")
     if available_now:
         writer, rejects = writer.trigger(availableNow=True), rejects.trigger(availableNow=True)
-    rq = rejects.start()
-    q = writer.start()
-    if available_now:
-        run_to_completion(rq)
-    return q
+    return writer.start(), rejects.start()
 
 
 def serve_stream_to_completion(spark: SparkSession, source: str, vectors: DataFrame, out_dir: str, checkpoint: str,
                                max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Process every available message, then return all reply rows."""
-    run_to_completion(start_recommendation_stream(spark, source, vectors, out_dir, checkpoint, max_files_per_trigger,
+    run_to_completion(*start_recommendation_stream(spark, source, vectors, out_dir, checkpoint, max_files_per_trigger,
                                                   file_glob=file_glob))
     return read_replies(spark, out_dir)
 
@@ -129,5 +133,5 @@ def read_replies(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def serve_queue(spark: SparkSession, messages: DataFrame, vectors: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Answer every waiting message of a stream; returns all replies so far, ``(request_id, value)``."""
-    run_to_completion(start_recommendation_stream(spark, messages, vectors, out_dir, checkpoint))
+    run_to_completion(*start_recommendation_stream(spark, messages, vectors, out_dir, checkpoint))
     return spark.read.schema("request_id string, value string, batch_id long").parquet(f"{out_dir}/messages").drop("batch_id")

@@ -12,6 +12,7 @@ from cadenza.plans import jobs
 from cadenza.plans.catalogue import build_playlist_tracks
 from cadenza.schemas import VECTOR_WIDTH
 from cadenza.sources.tables import read_tables
+from cadenza.streaming import charts
 from cadenza.streaming import playlists as playlist_stream
 from cadenza.streaming import recommendations as rec_stream
 from cadenza.streaming import search as search_stream
@@ -48,14 +49,14 @@ def test_recommendation_stream_equals_batch_across_restarts(spark, sf_dir, scrat
     src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     vectors = jobs.export_track_vectors(spark, sf_dir)
     _write_parts(messages, src, parts[:2])
-    run_to_completion(rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt, max_files_per_trigger=1))
+    run_to_completion(*rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt, max_files_per_trigger=1))
     first = rec_stream.read_replies(spark, out).count()
     os.makedirs(f"{scratch}/late", exist_ok=True)
     for i, idx in enumerate(parts[2:], start=2):
         path = os.path.join(src, f"part-{i:04d}.parquet")
         pq.write_table(messages.take(idx), path)
-    run_to_completion(rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt, max_files_per_trigger=1))
-    run_to_completion(rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt, max_files_per_trigger=1))
+    run_to_completion(*rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt, max_files_per_trigger=1))
+    run_to_completion(*rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt, max_files_per_trigger=1))
     got = rec_stream.read_replies(spark, out)
     assert 0 < first < got.count()
     assert _rows(got) == _rows(jobs.recommend(spark, sf_dir))
@@ -127,7 +128,7 @@ def test_earliest_delivery_of_a_micro_batch_is_answered(spark, scratch):
     def deliver(*messages):
         rows = spark.createDataFrame(list(messages), "msg_offset long, body string")
         rows.withColumn("received_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(src)
-        run_to_completion(rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt))
+        run_to_completion(*rec_stream.start_recommendation_stream(spark, src, vectors, out, ckpt))
         return [r.id for r in rec_stream.read_replies(spark, out).where("rank = 1").collect()]
 
     assert deliver(later, earlier) == ["near_a"]
@@ -231,3 +232,15 @@ def test_failed_lookups_are_asked_again_also_after_a_restart(spark, sf_dir, scra
     assert at_once <= set(stored)
     still_open = {r.id for r in spark.read.parquet(f"{out}/failed").where("batch_id = 4").collect()}
     assert {i for i, r in outcomes.items() if r.outcome == "failed"} <= still_open
+
+
+def test_weekly_chart_is_the_same_however_messages_are_divided(spark, sf_dir, scratch):
+    messages = pq.read_table(f"{sf_dir}/recommend_requests.parquet")
+    parts = _split_by(messages, "msg_offset", 5)
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/counts", f"{scratch}/ckpt"
+    paths = _write_parts(messages, src, parts[:3])
+    run_to_completion(charts.start_seed_counts(spark, src, out, ckpt, max_files_per_trigger=1))
+    for i, idx in enumerate([*parts[3:], parts[0]], start=len(paths)):  # the last file is delivered again
+        pq.write_table(messages.take(idx), f"{src}/part-{i:04d}.parquet")
+    run_to_completion(charts.start_seed_counts(spark, src, out, ckpt, max_files_per_trigger=2))
+    assert _rows(charts.weekly_chart(spark, out)) == _rows(jobs.weekly_top_seeds(spark, sf_dir))
