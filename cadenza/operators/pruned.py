@@ -27,6 +27,9 @@ from cadenza.session import materialize
 FIRST_TRACKS = 4
 #: Allowance for rounding, in similarity; it only lets more lists in.
 SLACK = 1e-7
+#: Beyond this share of all pairs the full scan takes less time.
+WORTHWHILE = 0.25
+_JUDGED = 1_000  # profiles that the share is estimated from, about
 _ROWS = 256  # profiles compared with all lists at once
 
 
@@ -82,9 +85,12 @@ def lists_to_score(lists: pd.DataFrame, profiles: DataFrame, key: str, pool: int
     return profiles.select(*columns).mapInPandas(_reaching(lists, key, pool, above_floor), schema)
 
 
-def pruned_candidates(index: IvfIndex, profiles: DataFrame, key: str, pool: int) -> DataFrame:
+def pruned_candidates(index: IvfIndex, profiles: DataFrame, key: str, pool: int, worthwhile: float = WORTHWHILE) -> DataFrame:
     """``(key, id, sim)`` with every profile's best ``pool`` tracks of the whole catalogue among them.
 
+    Where more than ``worthwhile`` of all pairs would be left to score, all are
+    scored, since every profile is sent once to each of its lists.
+
     An empty catalogue gives no rows; a profile without length has similarity 0
     with every track, as in the full scan.
     """
@@ -95,5 +101,10 @@ def pruned_candidates(index: IvfIndex, profiles: DataFrame, key: str, pool: int)
     found = materialize(score_candidates(index.tracks, near, key, pool=pool, group_col="list_id"))
     best = rank_candidates(found, key, pool).groupBy(key).agg(F.count("*").alias("n"), F.min("sim").alias("least"))
     floors = best.select(key, F.when(F.col("n") < pool, -1.0).otherwise(F.col("least")).alias("floor"))
-    further = materialize(lists_to_score(lists, profiles.join(floors, key), key, pool, above_floor=True))
+    judged = materialize(profiles.join(floors, key))
+    some = judged.where(F.pmod(F.xxhash64(key), F.lit(max(1, judged.count() // _JUDGED))) == 0)
+    left = lists_to_score(lists, some, key, pool, above_floor=True).join(index.sizes, "list_id").agg(F.sum("size")).first()[0] or 0
+    if left > worthwhile * some.count() * int(lists["size"].sum()):
+        return score_candidates(index.tracks, profiles, key, pool=pool)
+    further = materialize(lists_to_score(lists, judged, key, pool, above_floor=True))
     return found.unionByName(score_candidates(index.tracks, further, key, pool=pool, group_col="list_id"))
