@@ -8,9 +8,10 @@ scaling expressions, so scaling is a narrow projection with no join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cadenza.functions.vectors import min_max_scale, one_hot
@@ -64,8 +65,8 @@ class FeatureStats:
         return [(name, *self.bounds[name]) for name in AUDIO_FEATURES]
 
 
-def fit_stats_frame(accepted: DataFrame) -> DataFrame:
-    """One row: min and max of each feature plus the largest key and mode."""
+def fit_stats_frame(accepted: DataFrame | GroupedData) -> DataFrame:
+    """One row (one per group): min and max of each feature plus the largest key and mode."""
     aggs = []
     for c in AUDIO_FEATURES:
         aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
@@ -108,12 +109,13 @@ def scale_audio_features(
     key_width: int = KEY_WIDTH,
     mode_width: int = MODE_WIDTH,
     weight: float = 0.5,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Min-max scale the nine features and one-hot encode key and mode.
 
     The widths are pinned (11 and 1 by default) so that every vector has the
     same length whatever the fitted widths are. Bounds that were fitted on no
-    record are null.
+    record are null. The columns of ``keep`` stay as they are.
     """
     scaled = [
         min_max_scale(F.col(c), F.lit(lo).cast("double"), F.lit(hi).cast("double")).alias(out)
@@ -122,4 +124,4 @@ def scale_audio_features(
     ]
     keys = [e.alias(n) for e, n in zip(one_hot("key", key_width, weight), KEY_COLUMNS)]
     modes = [e.alias(n) for e, n in zip(one_hot("mode", mode_width, weight), MODE_COLUMNS)]
-    return accepted.select("id", "uri", *scaled, *keys, *modes)
+    return accepted.select("id", "uri", *keep, *scaled, *keys, *modes)

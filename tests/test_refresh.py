@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadenza.plans import jobs
-from cadenza.plans.refresh import RefreshState, refresh_snapshot
-from cadenza.sources.snapshot import load_snapshot
+from cadenza.plans.refresh import RefreshState, load_features, refresh_snapshot
+from cadenza.sources.buckets import BucketStore
 from cadenza.sources.tables import read_tables
 from tests.compare import normalized
 
@@ -30,8 +31,7 @@ def test_increments_in_any_order_equal_one_build(spark, sf_dir, scratch):
                                    t["playlists"].where(F.col("slice_file") == name))
     vectors = refresh_snapshot(spark, state, t["sentiment_lexicon"], None, t["audio_features"].where(audio_half == 1))
     assert _rows(vectors) == _rows(jobs.export_track_vectors(spark, sf_dir))
-    _, stats = load_snapshot(spark, state.snapshot)
-    bounds = {r.feature: (r.min_value, r.max_value) for r in stats.collect()}
+    bounds = load_features(spark, state).stats.bounds
     want = {r.feature: (r.min_value, r.max_value) for r in jobs.fit_feature_bounds(spark, sf_dir).collect()}
     assert bounds == want
 
@@ -42,3 +42,44 @@ def test_replaying_an_increment_changes_nothing(spark, sf_dir, scratch):
     first = _rows(refresh_snapshot(spark, state, t["sentiment_lexicon"], t["playlists"], t["audio_features"]))
     again = _rows(refresh_snapshot(spark, state, t["sentiment_lexicon"], t["playlists"], t["audio_features"]))
     assert first == again == _rows(jobs.export_track_vectors(spark, sf_dir))
+
+
+def test_an_increment_rewrites_only_its_buckets(spark, sf_dir, scratch):
+    t = read_tables(spark, sf_dir, "playlists", "sentiment_lexicon", "audio_features")
+    state = RefreshState(f"{scratch}/refresh", buckets=64)
+    refresh_snapshot(spark, state, t["sentiment_lexicon"], t["playlists"], t["audio_features"])
+    before = state.store(spark).places
+    # Invented for the test: a new record of one track, with a tempo far beyond all others.
+    record = t["audio_features"].orderBy("uri").limit(1).withColumn("id", F.lit("")).withColumn("tempo", F.lit(1e6))
+    vectors = refresh_snapshot(spark, state, t["sentiment_lexicon"], None, record)
+    after = state.store(spark).places
+    for name in ("audio", "ranges", "tracks"):
+        assert sum(before[name].get(b) != version for b, version in after[name].items()) == 1
+    assert after["playlists"] == before["playlists"] and after["entries"] == before["entries"]
+    whole = t["audio_features"].unionByName(record)
+    again = refresh_snapshot(spark, RefreshState(f"{scratch}/whole"), t["sentiment_lexicon"], t["playlists"], whole)
+    assert load_features(spark, state).stats.bounds["tempo"][1] == 1e6
+    assert _rows(vectors) == _rows(again)
+
+
+def test_a_refresh_that_stops_before_its_commit_changes_nothing(spark, odd_dir, scratch, monkeypatch):
+    t = read_tables(spark, odd_dir, "playlists", "sentiment_lexicon", "audio_features")
+    state = RefreshState(f"{scratch}/refresh", buckets=8)
+    half = F.pmod("pid", F.lit(2)) == 0
+    first = _rows(refresh_snapshot(spark, state, t["sentiment_lexicon"], t["playlists"].where(half), t["audio_features"]))
+
+    def stop(self):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(BucketStore, "commit", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh_snapshot(spark, state, t["sentiment_lexicon"], t["playlists"].where(~half))
+    assert _rows(refresh_snapshot(spark, state, t["sentiment_lexicon"])) == first
+    vectors = refresh_snapshot(spark, state, t["sentiment_lexicon"], t["playlists"].where(~half | F.col("pid").isNull()))
+    assert _rows(vectors) == _rows(jobs.export_track_vectors(spark, odd_dir))
+
+
+def test_playlists_without_audio_give_no_vectors(spark, odd_dir, scratch):
+    t = read_tables(spark, odd_dir, "playlists", "sentiment_lexicon")
+    assert refresh_snapshot(spark, RefreshState(f"{scratch}/refresh"), t["sentiment_lexicon"], t["playlists"]).count() == 0
