@@ -6,30 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.schemas import PLAYLISTS
+from cadenza.schemas import PLAYLISTS, RECOMMEND_REQUESTS
 from cadenza.sources.tables import PLAYLIST_FILE
 
 
 def stream_source(
     spark: SparkSession,
-    path: str,
-    schema: T.StructType,
+    path: str | None = None,
+    schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
 ) -> DataFrame:
-    """A file stream over the folder ``path``, oldest files first; Parquet by default.
+    """A stream in any format; by default Parquet files of the folder ``path``, oldest first.
 
-    ``file_glob`` keeps only the matching file names, for a folder that holds
-    other tables too.
+    Queue sources bring their own schema and take their address from
+    ``options``: leave out ``path`` and ``schema`` for them. ``file_glob`` keeps
+    only the matching file names, for a folder that holds other tables too.
     """
-    reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return reader.load(path) if path else reader.load()
+
+
+def queued_requests(messages: DataFrame) -> DataFrame:
+    """``(msg_offset, received_at, body)`` from the JSON text in a queue source's ``value``.
+
+    A value that is no such JSON becomes the body itself, so that the worker
+    rejects it by its text.
+    """
+    value = F.col("value").cast("string")
+    read = messages.select(F.from_json(value, RECOMMEND_REQUESTS).alias("m"), value.alias("value"))
+    return read.select("m.msg_offset", "m.received_at", F.coalesce("m.body", F.when(F.col("m.msg_offset").isNull(), F.col("value"))).alias("body"))
 
 
 def playlist_json_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
