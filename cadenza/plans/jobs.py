@@ -32,6 +32,7 @@ from cadenza.operators import requests as req_ops
 from cadenza.operators import search as search_ops
 from cadenza.operators import sentiment as sent_ops
 from cadenza.operators import similarity as sim_ops
+from cadenza.operators import sketches as sketch_ops
 from cadenza.operators import songs as song_ops
 from cadenza.operators import suggestions as suggest_ops
 from cadenza.operators import summary as summary_ops
@@ -153,6 +154,11 @@ def approx_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_ops.approx_distinct_tracks(_tables(spark, data_dir, "playlists"))
 
 
+def dump_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct tracks and artists each dump file adds to those before it."""
+    return sketch_ops.dump_growth(sketch_ops.file_sketches(_tables(spark, data_dir, "playlists")))
+
+
 def plan_feature_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track ids in the dump still lacking audio features, packed into batches."""
     t = _tables(spark, data_dir, "playlists", "audio_features")
