@@ -23,13 +23,13 @@ from cadenza.llm.words import SPACES, Words, find_words, mixed, slices
 from cadenza.session import ship_package
 
 STATES = 16
+EACH = np.ones(STATES)
 #: Word classes; the end of a text is one more.
 CLASSES = 4096
 ENDING_LETTERS = 3
-#: Texts on which the driver picks starting values, and its rounds.
-START_TEXTS, START_ROUNDS = 2_000, 25
-#: Baum-Welch rounds over all texts.
-ROUNDS = 2
+#: The first pass goes through all texts in so many slices and learns after each;
+#: slice ``i`` replaces this power of ``1 / i`` of what the earlier ones taught.
+SLICES, FADING = 32, 0.7
 #: Baum-Welch cuts texts into runs of this many tokens; scoring does not.
 RUN = 128
 #: Documents whose words are looked up together.
@@ -75,6 +75,7 @@ def expected_counts(states: States, classes: np.ndarray, at: np.ndarray) -> np.n
     opens = first == np.repeat(at[:-1], runs)
     anywhere = states.emit.sum(axis=0) @ np.linalg.matrix_power(states.move, 64) / states.emit.sum()
     order = np.argsort(-length, kind="stable")
+    follows = np.zeros((STATES, STATES))
     for low in range(0, len(order), 1024):
         own = order[low : low + 1024]
         begin, steps = first[own], int(length[own[0]])
@@ -86,27 +87,25 @@ def expected_counts(states: States, classes: np.ndarray, at: np.ndarray) -> np.n
             word = classes[begin[:n] + t]
             chance = states.emit[word]
             now = (now if t == 0 else now[:n] @ states.move) * chance
-            now = now / now.sum(axis=1, keepdims=True)
+            scale = 1 / (now @ EACH)[:, None]
+            now = now * scale
             forward.append(now)
             seen.append(word)
-            emitted.append(chance)
+            emitted.append(chance * scale)
         later = np.ones((active[-1], STATES))
         for t in range(steps - 1, -1, -1):
-            here = forward[t] * later
-            here /= here.sum(axis=1, keepdims=True)
-            forward[t], past = here, forward[t - 1] if t else None
+            # Both recursions share their scales, so these are probabilities as they are.
+            forward[t] = forward[t] * later
             if t:
                 ahead = emitted[t] * later
-                weight = 1 / ((past[: len(ahead)] @ states.move) * ahead).sum(axis=1, keepdims=True)
-                counts[-STATES:] += states.move * (past[: len(ahead)].T @ (ahead * weight))
-                before = ahead @ states.move.T
-                before /= before.sum(axis=1, keepdims=True)
+                follows += forward[t - 1][: len(ahead)].T @ ahead
                 later = np.ones((active[t - 1], STATES))
-                later[: len(before)] = before
+                later[: len(ahead)] = ahead @ states.move.T
         counts[CLASSES + 1] += forward[0][opens[own]].sum(axis=0)
         word, share = np.concatenate(seen), np.concatenate(forward)
         for k in range(STATES):
             counts[: CLASSES + 1, k] += np.bincount(word, share[:, k], CLASSES + 1)
+    counts[-STATES:] += states.move * follows
     return counts
 
 
@@ -119,7 +118,7 @@ def log_likelihood(states: States, classes: np.ndarray, at: np.ndarray) -> np.nd
     now = np.broadcast_to(states.start, (len(order), STATES))
     for t, n in enumerate(active):
         now = (now if t == 0 else now[:n] @ states.move) * states.emit[classes[begin[:n] + t]]
-        scale = now.sum(axis=1)
+        scale = now @ EACH
         out[:n] += np.log(scale)
         now = now / scale[:, None]
     result = np.empty(len(order))
@@ -127,40 +126,44 @@ def log_likelihood(states: States, classes: np.ndarray, at: np.ndarray) -> np.nd
     return result
 
 
-def fit_states(docs: DataFrame) -> States:
-    """Latent states from the whole texts of ``docs(text)``.
-
-    About ``START_TEXTS`` texts give starting values, as the first rounds only
-    tell the states apart; every text counts in the last rounds.
-    """
-    n = docs.count()
-    picked = docs.select("text").where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 20)) <= START_TEXTS / max(n, 1) * (1 << 20))
-    rng = np.random.default_rng(0)
-    counts = np.vstack([rng.gamma(1.0, size=(CLASSES + 1, STATES)), np.ones((1, STATES)), np.eye(STATES) * 50 * STATES + 1])
-    states = States.from_counts(counts)
-    _, classes, at = tokens(pa.array([r["text"] for r in picked.limit(4 * START_TEXTS).collect()], pa.string()))
-    if len(at) > 1:
-        for _ in range(START_ROUNDS):
-            states = States.from_counts(expected_counts(states, classes, at))
+def _summed_counts(docs: DataFrame, states: States) -> np.ndarray | None:
+    """Expected counts over all whole texts of ``docs(text)``; None without any text."""
     names = [f"s{k}" for k in range(STATES)]
 
-    for _ in range(ROUNDS):
-
-        def count(batches: Iterator[pa.RecordBatch], states: States = states) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((CLASSES + 2 + STATES, STATES))
-            for batch in batches:
-                for i, j in slices(batch.column(0)):
-                    total += expected_counts(states, *tokens(batch.column(0).slice(i, j - i))[1:])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((CLASSES + 2 + STATES, STATES))
+        for batch in batches:
+            for i, j in slices(batch.column(0)):
+                total += expected_counts(states, *tokens(batch.column(0).slice(i, j - i))[1:])
+        if total.any():
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *map(pa.array, total.T.copy())], ["row", *names])
 
-        summed = docs.select("text").mapInArrow(count, "row long, " + ", ".join(f"{x} double" for x in names))
-        rows = summed.groupBy("row").agg(*(F.sum(x).alias(x) for x in names)).collect()
-        if rows:
-            counts = np.zeros((CLASSES + 2 + STATES, STATES))
-            for row in rows:
-                counts[row["row"]] = row[1:]
-            states = States.from_counts(counts)
-    return states
+    summed = docs.select("text").mapInArrow(count, "row long, " + ", ".join(f"{x} double" for x in names))
+    counts = np.zeros((CLASSES + 2 + STATES, STATES))
+    for row in summed.groupBy("row").agg(*(F.sum(x).alias(x) for x in names)).collect():
+        counts[row["row"]] = row[1:]
+    return counts if counts.any() else None
+
+
+def fit_states(docs: DataFrame) -> States:
+    """Latent states from all whole texts of ``docs(slice, text)``.
+
+    One pass learns slice by slice, which tells the states apart as well as many
+    rounds over everything would; one Baum-Welch round over all texts follows.
+    """
+    rng = np.random.default_rng(0)
+    states = States.from_counts(np.vstack([rng.gamma(1.0, size=(CLASSES + 1, STATES)), np.ones((1, STATES)), np.eye(STATES) * 50 * STATES + 1]))
+    tasks = max(docs.rdd.getNumPartitions() // SLICES, docs.sparkSession.sparkContext.defaultParallelism)
+    learnt, n = None, 0
+    for i in range(SLICES):
+        found = _summed_counts(docs.where(F.col("slice") == i).coalesce(tasks), states)
+        if found is None:
+            continue
+        n += 1
+        learnt = found if learnt is None else learnt + n**-FADING * (found - learnt)
+        states = States.from_counts(learnt * SLICES)
+    whole = _summed_counts(docs, states)
+    return states if whole is None else States.from_counts(whole)
 
 
 def _block_words(docs: DataFrame) -> DataFrame:
@@ -199,10 +202,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     row = F.monotonically_increasing_id()
-    texts = written(
-        docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text", F.floor(row / BLOCK_DOCUMENTS).alias("block")),
-        "texts",
-    )
+    numbered = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text", row.alias("row"))
+    block, part = F.floor(F.col("row") / BLOCK_DOCUMENTS).alias("block"), F.pmod(F.xxhash64("row"), F.lit(SLICES)).cast("int").alias("slice")
+    # In order of slices, so that a reader of one skips the file pages of the others.
+    texts = written(numbered.select("doc_id", "held_out", "text", block, part).sortWithinPartitions("slice"), "texts")
     states = fit_states(texts.where("not held_out"))
     words = _block_words(texts)
     counted = written(words.groupBy("word", "class").agg(F.sum("n").alias("count")).where("count > 0"), "word-counts")
