@@ -29,7 +29,7 @@ CLASSES = 4096
 ENDING_LETTERS = 3
 #: The first pass goes through all texts in so many slices and learns after each;
 #: slice ``i`` replaces this power of ``1 / i`` of what the earlier ones taught.
-SLICES, FADING = 32, 0.7
+SLICES, FADING = 16, 0.6
 #: Baum-Welch cuts texts into runs of this many tokens; scoring does not.
 RUN = 128
 #: Documents whose words are looked up together.
