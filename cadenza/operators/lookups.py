@@ -48,22 +48,40 @@ def lookup_status(calls: DataFrame) -> DataFrame:
     )
 
 
+def answers_by_call(replies: DataFrame) -> DataFrame:
+    """What every logged call said about every id it listed: ``(id, attempt, reply_id, error, record)``.
+
+    ``attempt`` numbers the calls for an id. Store this table to answer many
+    rounds of lookups: each then reads only narrow rows, not whole replies.
+    """
+    def answer(i: F.Column) -> F.Column:
+        found = F.filter("records", lambda r: r["id"] == i)
+        records = F.transform(found, lambda r: F.struct(*(r[name].alias(name) for name in AUDIO_RECORD.fieldNames())))
+        return F.struct(i.alias("id"), F.get(records, F.lit(0)).alias("record"))
+
+    calls = replies.select("reply_id", "error", F.explode(F.transform(F.array_distinct("ids"), answer)).alias("a"))
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("reply_id"))
+    said = calls.select("a.id", "reply_id", "error", "a.record").where(F.col("id").isNotNull())
+    return said.select("id", nth.alias("attempt"), "reply_id", "error", "record")
+
+
 def replay_calls(batches: DataFrame, replies: DataFrame) -> DataFrame:
+    """Answer lookup batches from the log of replies; see :func:`replay_answers`."""
+    return replay_answers(batches, answers_by_call(replies))
+
+
+def replay_answers(batches: DataFrame, answers: DataFrame) -> DataFrame:
     """Answer lookup batches with what the log has for each id's call of that number.
 
-    ``batches`` has ``shard, batch_no, ids, attempts``. The ids of a batch that
-    the same logged call answered share a reply, with its records in the order
-    of ``ids`` or its error. Ids without a further call get the error ``NO_REPLY``.
+    ``batches`` has ``shard, batch_no, ids, attempts``; ``answers`` is the table of
+    :func:`answers_by_call`. The ids of a batch that the same logged call
+    answered share a reply, with its records in the order of ``ids`` or its
+    error. Ids without a further call get the error ``NO_REPLY``.
     """
-    nth = F.row_number().over(Window.partitionBy("id").orderBy("reply_id"))
-    calls = replies.select("reply_id", "error", "records", F.explode(F.array_distinct("ids")).alias("id")).where(F.col("id").isNotNull())
-    found = F.get(F.filter("records", lambda r: r["id"] == F.col("id")), F.lit(0))
-    record = F.when(found.isNotNull(), F.struct(*(found[name].alias(name) for name in AUDIO_RECORD.fieldNames())))
-    logged = calls.select("id", nth.alias("attempt"), "reply_id", "error", record.alias("record"))
     asked = batches.select("shard", "batch_no", F.explode(F.arrays_zip("ids", "attempts")).alias("a")).select(
         "shard", "batch_no", F.col("a.ids").alias("id"), F.col("a.attempts").alias("attempt")
     )
-    answered = asked.join(logged, ["id", "attempt"], "left").withColumn("error", F.when(F.col("reply_id").isNull(), NO_REPLY).otherwise(F.col("error")))
+    answered = asked.join(answers, ["id", "attempt"], "left").withColumn("error", F.when(F.col("reply_id").isNull(), NO_REPLY).otherwise(F.col("error")))
     grouped = answered.groupBy("shard", "batch_no", "reply_id", "error").agg(F.array_sort(F.collect_list(F.struct("id", "record"))).alias("r"))
     return grouped.select("shard", "batch_no", F.col("r.id").alias("ids"), F.when(F.col("error").isNull(), F.col("r.record")).alias("records"), "error")
 

@@ -9,7 +9,7 @@ import pytest
 
 from cadenza.operators import lookups
 from cadenza.plans import jobs
-from cadenza.schemas import AUDIO_FEATURES
+from cadenza.schemas import AUDIO_FEATURES, AUDIO_RECORD
 
 
 def _track_id(uri):
@@ -91,3 +91,18 @@ def test_a_retry_ends_with_its_first_answer(spark):
         ("x", 3, "late", "recovered"), ("y", 2, "busy", "unknown"), ("z", 2, "late", "failed"),
     }
     assert [tuple(r) for r in lookups.recovered_records(outcomes, log).collect()] == [("x", 1.0)]
+
+
+def test_answers_carry_one_record_each_not_whole_replies(spark):
+    # a made-up call log: one failed call, then one that doesn't know y
+    ids = [f"t{i}" for i in range(50)]
+    fields = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in AUDIO_RECORD.fields)
+    record = lambda i: {"id": i, "tempo": 1.0}
+    log = spark.createDataFrame(
+        [(1, [*ids, "t0"], None, "busy"), (2, [*ids, "y"], [*map(record, ids), None], None)],
+        f"reply_id long, ids array<string>, records array<struct<{fields}>>, error string",
+    )
+    answers = lookups.answers_by_call(log)
+    got = {(r.id, r.attempt): (r.reply_id, r.error, r.record and r.record.id) for r in answers.collect()}
+    want = {(i, 1): (1, "busy", None) for i in ids} | {(i, 2): (2, None, i) for i in ids} | {("y", 1): (2, None, None)}
+    assert got == want and answers.count() == len(want)
