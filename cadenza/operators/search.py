@@ -25,6 +25,7 @@ from cadenza.session import materialize
 MIN_QUERY_LENGTH = 3
 MAX_RESULTS = 20
 MAX_BROADCAST_PATTERNS = 20_000
+MAX_BROADCAST_TEXTS = 100_000
 MAX_BROADCAST_RESULTS = 1_000_000
 _FLAGS = "(?iu)"  # case-insensitive, Unicode case folding
 #: Texts without any of these characters match themselves only.
@@ -93,21 +94,24 @@ def match_plain(songs: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``texts(query)`` has no repeats and no text under three characters. Each
     text is looked up by the piece that the fewest songs have, and the songs
-    found are compared with the whole text.
+    found are compared with the whole text. Equal songs count once. Songs stay
+    where they are while they meet the texts, so that a later cut to the first
+    few of each text comes before any of its matches is moved.
     """
     table = case_folding(songs.sparkSession)
-    folded = songs.select("*", *(F.translate(name, *table).alias(f"folded_{name}") for name in ("track_name", "artist_name")))
-    texts = materialize(texts.select("query", F.translate("query", *table).alias("folded")))
-    wanted = texts.select("query", "folded", F.explode(_pieces(F.col("folded"))).alias("piece"))
-    held = F.array_union(*(F.coalesce(_pieces(F.col(f"folded_{name}")), F.array().cast("array<string>")) for name in ("track_name", "artist_name")))
-    places = folded.select("id", F.explode(held).alias("piece"))
-    places = materialize(places.join(wanted.select("piece").distinct(), "piece"))
-    found = wanted.join(places.groupBy("piece").agg(F.count("*").alias("songs")), "piece", "left")
+    names = ("track_name", "artist_name")
+    folded = songs.distinct().select("*", *(F.translate(name, *table).alias(f"folded_{name}") for name in names))
+    held = F.array_union(*(F.coalesce(_pieces(F.col(f"folded_{name}")), F.array().cast("array<string>")) for name in names))
+    wanted = texts.select("query", F.translate("query", *table).alias("folded"))
+    wanted = wanted.select("query", "folded", F.explode(_pieces(F.col("folded"))).alias("piece"))
+    counts = folded.select(F.explode(held).alias("piece")).groupBy("piece").agg(F.count("*").alias("songs"))
+    found = wanted.join(counts, "piece", "left")
     # A piece that no song has settles it: the text is nowhere.
     rarest = found.groupBy("query", "folded").agg(F.min(F.struct(F.coalesce("songs", F.lit(0)).alias("songs"), "piece")).alias("r"))
-    looked_up = rarest.where("r.songs > 0").select("query", "folded", "r.piece")
+    looked_up = materialize(rarest.where("r.songs > 0").select("query", "folded", "r.piece"))
     contained = F.contains("folded_track_name", "folded") | F.contains("folded_artist_name", "folded")
-    return places.join(looked_up, "piece").join(folded, "id").where(contained).select(*songs.columns, "query").distinct()
+    places = folded.select("*", F.explode(held).alias("piece"))
+    return places.join(broadcast_if_bounded(looked_up, MAX_BROADCAST_TEXTS), "piece").where(contained).select(*songs.columns, "query")
 
 
 def _match_patterns(songs: DataFrame, texts: DataFrame) -> DataFrame | None:

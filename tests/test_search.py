@@ -6,6 +6,7 @@ import random
 
 import regex
 
+from cadenza.operators import search
 from cadenza.plans import jobs
 
 
@@ -79,3 +80,14 @@ def test_plain_text_finds_what_its_pattern_finds(spark):
     got = plain.select("id", "query").collect()
     assert len(expected) > 100 and sorted(map(tuple, got)) == sorted(map(tuple, expected))
     assert "NestedLoop" not in plain._jdf.queryExecution().toString()
+
+
+def test_matches_are_not_moved_before_they_are_cut(spark):
+    # Invented songs; one comes twice, and every title holds the text.
+    songs = spark.createDataFrame([(f"s{i:03d}", f"Love {i}", "x") for i in [*range(60), 0]], "id string, track_name string, artist_name string")
+    texts = spark.createDataFrame([("love",)], "query string")
+    found = search.match_plain(songs, texts)
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert sorted(r.id for r in found.collect()) == [f"s{i:03d}" for i in range(60)]
+    asked = texts.selectExpr("1L as query_id", "query")
+    assert [(r["rank"], r["id"]) for r in search.match_songs(songs, asked).orderBy("rank").collect()] == [(i + 1, f"s{i:03d}") for i in range(20)]
