@@ -19,10 +19,12 @@ from cadenza.functions.text import title_tokens
 from cadenza.functions.vectors import bucket_polarity, bucket_subjectivity
 from cadenza.operators.joins import broadcast_if_bounded
 from cadenza.schemas import SENTIMENT_COLUMNS
+from cadenza.session import materialize
 
 NEGATIONS = ["no", "not", "never"]  # words that flip the next hit
 NEGATION_FACTOR = -0.5
 MAX_BROADCAST_LEXICON = 2_000_000
+MAX_BROADCAST_TITLES = 1_000_000
 
 
 def distinct_titles(entries: DataFrame) -> DataFrame:
@@ -113,9 +115,16 @@ def score_titles_with(
 def join_sentiment(entries: DataFrame, scores: DataFrame) -> DataFrame:
     """Attach the six sentiment features to every entry by exact title.
 
-    The key is null-safe so that entries with a null title keep their (0, 0)
-    score. A title shared by a large share of entries is a skewed key; the
-    adaptive planner splits such partitions.
+    ``scores`` holds every title of the entries, null included. Most titles
+    have no word of the lexicon and so the same features. Only the others are
+    looked up, so that entries, the widest rows of the catalogue, mostly need no
+    shuffle. With too many such titles to send to all executors they are joined
+    by title, and the adaptive planner splits a title that many entries share.
     """
-    s = scores.select(F.col("track_name").alias("_title"), *SENTIMENT_COLUMNS)
-    return entries.join(s, entries["track_name"].eqNullSafe(s["_title"]), "inner").drop("_title")
+    scores = materialize(scores.select(F.col("track_name").alias("_title"), "polarity", "subjectivity", *SENTIMENT_COLUMNS))
+    neutral = (F.col("polarity") == 0) & (F.col("subjectivity") == 0)
+    plain = scores.where(neutral).select(*SENTIMENT_COLUMNS).first() or dict.fromkeys(SENTIMENT_COLUMNS)
+    telling = broadcast_if_bounded(scores.where(~neutral).select("_title", *SENTIMENT_COLUMNS), MAX_BROADCAST_TITLES)
+    features = [F.coalesce(c, F.lit(plain[c]).cast("double")).alias(c) for c in SENTIMENT_COLUMNS]
+    joined = entries.join(telling, entries["track_name"].eqNullSafe(telling["_title"]), "left")
+    return joined.select(*entries.columns, *features)
