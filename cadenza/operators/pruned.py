@@ -27,8 +27,9 @@ from cadenza.session import materialize
 FIRST_TRACKS = 4
 #: Allowance for rounding, in similarity; it only lets more lists in.
 SLACK = 1e-7
-#: Beyond this share of all pairs the full scan takes less time.
-WORTHWHILE = 0.25
+#: Beyond this share of all pairs the full scan takes less, as it sends each profile only
+#: to a few large chunks of the catalogue instead of to all those lists.
+WORTHWHILE = 0.03
 _JUDGED = 1_000  # profiles that the share is estimated from, about
 _ROWS = 256  # profiles compared with all lists at once
 
