@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
 from cadenza.plans import jobs
 from cadenza.plans.refresh import RefreshState, load_features, refresh_snapshot
 from cadenza.sources.buckets import BucketStore
-from cadenza.sources.tables import read_tables
+from cadenza.session import at_once
+from cadenza.sources.tables import read_tables, rows_from_driver
 from tests.compare import normalized
 
 
@@ -83,3 +86,21 @@ def test_a_refresh_that_stops_before_its_commit_changes_nothing(spark, odd_dir,
 def test_playlists_without_audio_give_no_vectors(spark, odd_dir, scratch):
     t = read_tables(spark, odd_dir, "playlists", "sentiment_lexicon")
     assert refresh_snapshot(spark, RefreshState(f"{scratch}/refresh"), t["sentiment_lexicon"], t["playlists"]).count() == 0
+
+
+def test_steps_that_need_no_other_run_at_the_same_time(spark):
+    met = threading.Barrier(2, timeout=30)
+
+    def step(n):
+        met.wait()  # passes only if both steps have started
+        return spark.range(n).count()
+
+    assert at_once(spark, lambda: step(3), lambda: step(5)) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        at_once(spark, lambda: 1, lambda: 1 // 0)
+
+
+def test_small_tables_from_the_driver_keep_maps_and_nulls(spark):
+    rows = [("a", {1: "x", 7: "y"}), (None, {})]
+    made = rows_from_driver(spark, rows, "name string, places map<int, string>")
+    assert [tuple(r) for r in made.collect()] == rows
