@@ -1,9 +1,8 @@
 """How far the sources of a corpus differ in the words they use.
 
-Texts are cut at white space. Most chunks occur again and again, so they are
-counted first, each distinct chunk is split into terms once, and its terms take
-over its counts. Everything after the count works on distinct chunks, whose
-number grows far more slowly than the text.
+Terms are found in the bytes of whole columns of text: everything that is no part
+of a term becomes a space, and the rest is cut at the spaces. Each batch of texts
+counts its terms before any of them is moved.
 
 Shares of terms are whole numbers in billionths, so results do not depend on
 the order of any sum.
@@ -21,81 +20,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cadenza.llm.storage import prepare, written
+from cadenza.llm.words import text_bytes
 
-#: Runs of letters A-Z and of everything beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Documents of a language that must hold a term. The first and the last
-#: document of a chunk name all of them as long as they are fewer than this.
+#: Terms are runs of letters A-Z, here in lower case, and of everything beyond
+#: ASCII. All other bytes become spaces.
+TERM_BYTES = np.array([ord(chr(i).lower()) if i < 128 and chr(i).isalpha() else i if i >= 128 else 32 for i in range(256)], np.uint8)
+#: Documents of a language that must hold a term.
 LEAST_DOCS = 3
 BILLION = 1_000_000_000
 #: Shares that one task compares at a time, about.
 SHARES_AT_ONCE = 1 << 20
 
 
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, chunk, n, docs, first_doc, last_doc`` of ``docs(text, lang, source)``.
+def term_uses(docs: DataFrame) -> DataFrame:
+    """``lang, source, term, n, docs`` of ``docs(text, lang, source)``, several rows for a term that several batches hold.
 
-    ``n`` counts a chunk's occurrences and ``docs`` the documents that hold it;
-    each row is a document. Chunks are in lower case as far as A-Z go.
+    ``n`` counts a term's occurrences and ``docs`` the documents that hold it;
+    each row of the input is a document.
     """
     prepare(docs.sparkSession)
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
-    rows = docs.select(text("text"), text("lang"), text("source")).withColumn("row", F.monotonically_increasing_id())
-    schema = StructType.fromDDL("lang string, source string, chunk string, n long, docs long, first_doc long, last_doc long")
+    schema = StructType.fromDDL("lang string, source string, term string, n long, docs long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = pc.ascii_split_whitespace(pc.ascii_lower(batch.column("text").cast(pa.large_string())))
-            chunks = lists.flatten().dictionary_encode()
+            data, at = text_bytes(batch.column("text"))
+            texts = pa.LargeStringArray.from_buffers(len(batch), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(TERM_BYTES[data]))
+            lists = pc.ascii_split_whitespace(texts)
+            terms = lists.flatten().dictionary_encode()
             doc = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-            size = max(len(chunks.dictionary), 1)
-            in_doc, n = np.unique(doc * size + chunks.indices.to_numpy(), return_counts=True)
-            doc, chunk = in_doc // size, in_doc % size
+            size = max(len(terms.dictionary), 1)
+            in_doc, n = np.unique(doc * size + terms.indices.to_numpy(), return_counts=True)
+            doc, term = in_doc // size, in_doc % size
             lang, source = batch.column("lang").dictionary_encode(), batch.column("source").dictionary_encode()
             group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-            key = group[doc] * size + chunk
+            key = group[doc] * size + term
             order = np.argsort(key, kind="stable")
             begins = np.flatnonzero(np.diff(key[order], prepend=-1))
-            ends = np.append(begins[1:], len(order))
-            first, last = doc[order[begins]], doc[order[ends - 1]] if len(order) else doc[:0]
-            row = batch.column("row")
+            first = order[begins]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("lang").take(pa.array(first)), batch.column("source").take(pa.array(first)),
-                    chunks.dictionary.take(pa.array(chunk[order[begins]])).cast(pa.string()),
-                    pa.array(np.add.reduceat(n[order], begins) if len(begins) else n[:0]), pa.array(ends[: len(begins)] - begins),
-                    row.take(pa.array(first)), row.take(pa.array(last)),
+                    batch.column("lang").take(pa.array(doc[first])), batch.column("source").take(pa.array(doc[first])),
+                    terms.dictionary.take(pa.array(term[first])).cast(pa.string()),
+                    pa.array(np.add.reduceat(n[order], begins) if len(begins) else n[:0]), pa.array(np.diff(begins, append=len(order))),
                 ],
                 schema.names,
             )
 
-    return rows.mapInArrow(count, schema).where("chunk <> ''").groupBy("lang", "source", "chunk").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")
-    )
+    # Texts begin and end with an empty piece where no term stands there.
+    return docs.select(text("text"), text("lang"), text("source")).mapInArrow(count, schema).where("term <> ''")
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang, source, term, n``: how often each source uses the terms of its language.
+    """``lang, source, term, n, lang_n, opens``: how often each source, and its language, uses the terms of the language.
 
     A language's terms are those in at least ``LEAST_DOCS`` of its documents.
-    Null texts, languages and sources count as empty.
+    ``opens`` is true in one row of each of them. Null texts, languages and
+    sources count as empty.
     """
-    counts = written(chunk_counts(docs), "chunk-counts")
-    terms = (
-        counts.select("chunk").distinct()
-        .select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-        .groupBy("chunk", "term").agg(F.count("*").alias("times"))
-    )
-    used = written(counts.join(terms, "chunk").drop("chunk"), "term-uses")
-    rare = used.withColumn("doc", F.explode(F.array("first_doc", "last_doc")))
-    kept = (
-        rare.groupBy("lang", "term", "doc").agg(F.max("docs").alias("docs"))
-        .groupBy("lang", "term").agg(F.max("docs").alias("most"), F.count("*").alias("docs"))
-        .where(F.greatest("most", "docs") >= LEAST_DOCS)
-        .select("lang", "term")
-    )
-    by_source = used.groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
-    return by_source.join(kept, ["lang", "term"]).select("lang", "source", "term", "n")
+    # All rows of a term lie together from here on, so it is moved only once.
+    uses = term_uses(docs).repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    term = Window.partitionBy("lang", "term")
+    return uses.select(
+        "lang", "source", "term", "n", F.sum("n").over(term).alias("lang_n"), (F.min("source").over(term) == F.col("source")).alias("opens"),
+        F.sum("docs").over(term).alias("docs"),
+    ).where(F.col("docs") >= LEAST_DOCS).drop("docs")
 
 
 def _share(n: Column | str, total: str, terms: str) -> Column:
@@ -127,8 +116,7 @@ def compare_sources(docs: DataFrame, top_terms: int = 200) -> DataFrame:
     """
     name = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
     uses = written(term_counts(docs), "term-counts")
-    of_lang = uses.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    langs = of_lang.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms"))
+    langs = uses.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_if("opens").alias("terms"))
     sources = (
         docs.select(name("lang"), name("source")).distinct()
         .join(uses.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
@@ -136,7 +124,7 @@ def compare_sources(docs: DataFrame, top_terms: int = 200) -> DataFrame:
         .na.fill(0, ["total", "lang_total", "terms"])
     )
     sources = written(sources.withColumn("unused", F.when(F.col("terms") > 0, _share(F.lit(0), "total", "terms"))), "sources")
-    shares = uses.join(sources, ["lang", "source"]).join(of_lang, ["lang", "term"]).select(
+    shares = uses.join(sources, ["lang", "source"]).select(
         "lang", "source", "term", _share(F.col("n"), "total", "terms").alias("p"), _share(F.col("lang_n"), "lang_total", "terms").alias("q")
     )
     shares = written(shares, "term-shares")

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cadenza.llm import queries, source_terms
-from cadenza.llm.source_terms import compare_sources
+from cadenza.llm.source_terms import compare_sources, term_uses
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 A_TO_Z = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -60,6 +60,13 @@ def test_odd_rows(spark, monkeypatch, at_once):
     assert compare_sources(docs.limit(0)).count() == 0
 
 
+def test_a_term_is_counted_before_it_is_moved(spark):
+    """However many marks it stands between."""
+    texts = [(f"rain{a} {a}Rain{b}rain {b}", "en", "a") for a in ".,;:!?" for b in "()[]-"]
+    got = term_uses(spark.createDataFrame(texts, "text string, lang string, source string").coalesce(1)).collect()
+    assert list(map(tuple, got)) == [("en", "a", "rain", 3 * len(texts), len(texts))]
+
+
 def test_fewer_terms(spark):
     docs = spark.createDataFrame([(*row, 1, "x", "y") for row in ODD], COLUMNS)
     assert set(map(tuple, compare_sources(docs, top_terms=1).collect())) == brute_force(ODD, top=1)
