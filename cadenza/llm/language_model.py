@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cadenza.llm.storage import written
+from cadenza.llm.storage import prepare, written
 from cadenza.llm.words import SPACES, Words, find_words, mixed, slices
-from cadenza.session import ship_package
 
 STATES = 16
 EACH = np.ones(STATES)
@@ -32,6 +31,8 @@ ENDING_LETTERS = 3
 SLICES, FADING = 16, 0.6
 #: Baum-Welch cuts texts into runs of this many tokens; scoring does not.
 RUN = 128
+#: Runs that are worked on together. Each takes about 50 KB.
+RUNS_AT_ONCE = 384
 #: Documents whose words are looked up together.
 BLOCK_DOCUMENTS = 4096
 END = np.array([0x5851F42D4C957F2D], np.uint64)
@@ -76,8 +77,8 @@ def expected_counts(states: States, classes: np.ndarray, at: np.ndarray) -> np.n
     anywhere = states.emit.sum(axis=0) @ np.linalg.matrix_power(states.move, 64) / states.emit.sum()
     order = np.argsort(-length, kind="stable")
     follows = np.zeros((STATES, STATES))
-    for low in range(0, len(order), 1024):
-        own = order[low : low + 1024]
+    for low in range(0, len(order), RUNS_AT_ONCE):
+        own = order[low : low + RUNS_AT_ONCE]
         begin, steps = first[own], int(length[own[0]])
         active = np.searchsorted(-length[own], -np.arange(steps), "left")
         forward, seen, emitted = [], [], []
@@ -200,7 +201,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     texts lack share one probability, here one for each word class. With no
     training text, nothing is known and the base probability is 1.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     row = F.monotonically_increasing_id()
     numbered = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text", row.alias("row"))
     block, part = F.floor(F.col("row") / BLOCK_DOCUMENTS).alias("block"), F.pmod(F.xxhash64("row"), F.lit(SLICES)).cast("int").alias("slice")

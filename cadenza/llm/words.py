@@ -19,7 +19,7 @@ SPACES_AND_MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256
 _LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
 _LOWER[65:91] += np.uint64(32)
 _BASE = 0x9E3779B97F4A7C15
-_HASHED_AT_ONCE = 1 << 20
+_HASHED_AT_ONCE = 1 << 17
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import itertools
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cadenza.llm import language_model as lm
@@ -34,6 +36,18 @@ def test_expected_counts_equal_the_sum_over_all_paths():
     assert np.allclose(counts, 2 * expected / total)
 
 
+def test_a_slice_of_text_takes_little_memory():
+    """Several of these steps share an executor. The texts are made up."""
+    states = lm.States.from_counts(np.ones((lm.CLASSES + 2 + lm.STATES, lm.STATES)))
+    texts = pa.array(["word and other " * 200] * 340)
+    tracemalloc.start()
+    try:
+        lm.expected_counts(states, *lm.tokens(texts)[1:])
+        assert tracemalloc.get_traced_memory()[1] < 36e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_counts_and_base_scores_equal_a_plain_version(spark):
     # Made-up texts, odd ones among them.
     texts = [None, "", "  \t\n", "One two  TWO\x0bthree", "É é one", "one " * 500, "new words here", "two two one"] * 2 + ["only held out"]
