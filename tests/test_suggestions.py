@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from cadenza.operators.suggestions import closest_names, suggest_searches
+from cadenza.operators.suggestions import _codes, _Names, closest_names, suggest_searches
 from cadenza.plans import jobs
 
 
@@ -38,6 +38,23 @@ def test_closest_names_of_random_texts(spark):
     assert len(expected) > 50 and expected["sunhsine"][1] == 2
 
 
+def test_texts_longer_than_a_machine_word(spark):
+    """Made-up texts of 60 to 70 characters and more."""
+    rng = random.Random(3)
+    names = sorted({"".join(rng.choices("abcd ", k=200)) for _ in range(5)})
+    texts = sorted({n[i : i + k].replace("ab", "x").strip() for n in names for i, k in [(3, 60), (20, 64), (9, 65), (30, 70), (0, 190)]})
+    got = closest_names(spark.createDataFrame([(n,) for n in names], "name string"), spark.createDataFrame([(t,) for t in texts], "query string"))
+    assert {r["query"]: (r.suggestion, r.edits) for r in got.collect()} == {t: _closest(t, names) for t in texts}
+
+
+def test_few_names_are_compared_letter_by_letter():
+    """Invented names. All that can hold the text are among the few."""
+    rng = random.Random(4)
+    names = sorted({"".join(rng.choices("abcdefghijklmnopqrst", k=12)) for _ in range(5_000)}, key=len, reverse=True)
+    near = set(_Names([_codes(n) for n in names]).near(_codes(names[7][2:10]), 2))
+    assert {i for i, n in enumerate(names) if _edits(names[7][2:10], n) <= 2} <= near and len(near) < 250
+
+
 def test_every_search_without_a_result_is_tried(spark, odd_dir):
     found = {r.query_id for r in jobs.search_songs(spark, odd_dir).collect()}
     names = sorted({n for r in jobs.publish_song_info(spark, odd_dir).collect() for n in (r.track_name, r.artist_name) if n is not None})
