@@ -13,18 +13,23 @@ recall; every returned ``sim`` is the exact cosine.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.similarity import score_candidates
+from cadenza.operators.similarity import rank_candidates, score_candidates
 from cadenza.session import materialize
 
 PROBE_FACTOR = 2.0  # each profile probes at least PROBE_FACTOR * sqrt(lists) lists
 MIN_CANDIDATES = 128  # probe further lists until they hold this many tracks
+FIRST_TRACKS = 4  # a profile's first lists hold at least this many times the tracks asked for
+_ROWS = 256  # profiles compared with all lists at once
 
 
 @dataclass
@@ -79,41 +84,28 @@ def load_index(spark, path: str) -> IvfIndex:
     )
 
 
-def probe_lists(
-    index: IvfIndex,
-    profiles: DataFrame,
-    key: str,
-    probe_factor: float = PROBE_FACTOR,
-    min_candidates: int = MIN_CANDIDATES,
-) -> DataFrame:
-    """``(key, list_id)`` for the lists each profile probes: the nearest
-    ``probe_factor * sqrt(lists)``, and more until they hold ``min_candidates``
-    tracks. With about sqrt(tracks) lists, a profile scans a share of the
-    catalogue that shrinks like tracks^-1/4. Only the nearest few lists are
-    ranked at first; profiles that need more of them have all lists ranked."""
+def _probing(index: IvfIndex, key: str, probe_factor: float, min_candidates: int, first: int, above_floor: bool) -> Callable:
+    """For batches of profiles, their nearest lists, or with ``above_floor`` the further ones that they probe."""
+    sizes = {r["list_id"]: r["size"] for r in index.sizes.collect()}
+    lists = sorted((int(r["id"]), r["features"]) for r in index.centroids.collect() if int(r["id"]) in sizes)
+    ids, held = np.array([i for i, _ in lists], np.int32), np.array([sizes[i] for i, _ in lists])
+    centres = np.array([c for _, c in lists]).reshape(len(lists), -1)
+    centres = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
     n_probe = min(index.n_lists, max(1, math.ceil(probe_factor * math.sqrt(index.n_lists))))
-    reach = min(index.n_lists, max(4 * n_probe, n_probe + 8))
-    w = Window.partitionBy(key).orderBy(F.round("sim", 9).desc(), F.col("list_id").asc())
-
-    def ranked(some: DataFrame, pool: int | None) -> DataFrame:
-        near = score_candidates(index.centroids, some.select(key, "profile"), key, pool=pool)
-        return (
-            near.select(key, F.col("id").cast("int").alias("list_id"), "sim")
-            .join(index.sizes, "list_id")
-            .withColumn("r", F.row_number().over(w))
-            .withColumn("before", F.coalesce(F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .where((F.col("r") <= n_probe) | (F.col("before") < min_candidates))
-            .select(key, "list_id", "size")
-        )
-
-    probes = ranked(profiles, reach)
-    if reach < index.n_lists:
-        probes = materialize(probes)
-        short = probes.groupBy(key).agg(F.sum("size").alias("held")).where(F.col("held") < min_candidates).select(key)
-        if not short.isEmpty():
-            further = ranked(profiles.join(short, key, "left_semi"), None)
-            probes = probes.join(short, key, "left_anti").unionByName(further)
-    return probes.select(key, "list_id")
+
+    def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame) if len(ids) else 0, _ROWS):
+                part = frame.iloc[start : start + _ROWS]
+                profiles = np.vstack(part["profile"].to_numpy())
+                sims = profiles @ centres.T / np.maximum(np.linalg.norm(profiles, axis=1, keepdims=True), 1e-300)
+                order = np.argsort(-np.round(sims, 9), axis=1, kind="stable")
+                before = held[order].cumsum(axis=1) - held[order]
+                probed = (np.arange(len(ids)) < n_probe) | (before < min_candidates)
+                rows, places = np.nonzero(probed & ((before >= first) if above_floor else (before < first)))
+                yield part.iloc[rows].assign(list_id=ids[order[rows, places]])
+
+    return probe
 
 
 def approx_candidates(
@@ -124,7 +116,24 @@ def approx_candidates(
     probe_factor: float = PROBE_FACTOR,
     min_candidates: int = MIN_CANDIDATES,
 ) -> DataFrame:
-    """Each profile's best ``pool`` tracks within every list it probes."""
-    probes = probe_lists(index, profiles, key, probe_factor, min_candidates)
-    probing = profiles.select(key, "profile").join(probes, key)
-    return score_candidates(index.tracks, probing, key, pool=pool, group_col="list_id")
+    """``(key, id, sim)`` with each profile's best ``pool`` tracks of all lists it probes among them.
+
+    A profile probes the nearest ``probe_factor * sqrt(lists)`` lists, and more
+    until they hold ``min_candidates`` tracks. With about sqrt(tracks) lists, it
+    scans a share of the catalogue that shrinks like tracks^-1/4. The nearest
+    few lists come first. The last of the best tracks there is a floor, and the
+    other lists give only tracks that reach it.
+    """
+    profiles = profiles.select(key, "profile")
+    first = FIRST_TRACKS * pool
+
+    def probing(some: DataFrame, above_floor: bool) -> DataFrame:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in some.schema) + ", list_id int"
+        return some.mapInPandas(_probing(index, key, probe_factor, min_candidates, first, above_floor), schema)
+
+    found = materialize(score_candidates(index.tracks, probing(profiles, False), key, pool=pool, group_col="list_id"))
+    best = rank_candidates(found, key, pool).groupBy(key).agg(F.count("*").alias("n"), F.min("sim").alias("least"))
+    floors = best.select(key, F.when(F.col("n") < pool, -2.0).otherwise(F.col("least")).alias("floor"))
+    judged = materialize(profiles.join(floors, key))
+    further = score_candidates(index.tracks, probing(judged, True), key, pool=pool, group_col="list_id", floor_col="floor")
+    return found.unionByName(further)

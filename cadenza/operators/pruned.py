@@ -19,12 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.ann import IvfIndex, unit_vector
+from cadenza.operators.ann import FIRST_TRACKS, IvfIndex, unit_vector
 from cadenza.operators.similarity import rank_candidates, score_candidates
 from cadenza.session import materialize
 
-#: A profile's first lists hold at least this many times the tracks asked for.
-FIRST_TRACKS = 4
 #: Allowance for rounding, in similarity; it only lets more lists in.
 SLACK = 1e-7
 #: Beyond this share of all pairs the full scan takes less, as it sends each profile only

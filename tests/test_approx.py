@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 import numpy as np
 
+from cadenza.operators.ann import approx_candidates, build_ivf_index
 from cadenza.plans import jobs
 
 
@@ -76,3 +77,19 @@ def test_catalogue_summary_counts(spark, sf_dir):
     assert row.audio_records == spark.read.parquet(f"{sf_dir}/audio_features.parquet").count()
     assert row.entries == jobs.build_playlist_tracks(spark, sf_dir).count()
     assert row.playlists == jobs.current_playlists(spark, sf_dir).count()
+
+
+def test_far_lists_give_only_tracks_near_enough(spark):
+    """Invented tracks in many directions: all probed, few returned, and the best of them exactly."""
+    rng = np.random.default_rng(2)
+    tracks = rng.normal(size=(900, 4))
+    vectors = spark.createDataFrame([(f"t{i:03}", t.tolist()) for i, t in enumerate(tracks)], "id string, features array<double>")
+    profiles = vectors.selectExpr("id AS source_id", "features AS profile")
+    index = build_ivf_index(vectors, n_lists=30)
+    found = approx_candidates(index, profiles, "source_id", pool=5, probe_factor=30).toPandas()
+    assert len(found) < 900 * 5 * 10
+    unit = tracks / np.linalg.norm(tracks, axis=1, keepdims=True)
+    for name, own in found.groupby("source_id"):
+        sims = unit @ unit[int(name[1:])]
+        assert np.allclose(np.sort(own["sim"])[::-1][:5], np.sort(sims)[::-1][:5])
+    assert found["source_id"].nunique() == 900
